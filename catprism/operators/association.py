@@ -28,6 +28,10 @@ from catprism.operators.lookup import MAX_BROADCAST_ROWS, collect_bounded
 
 _TOTAL_PAIR = -1
 
+# Scores equal up to this many decimals rank as ties (then by name): equal
+# associations computed along different paths differ in the last bits.
+TIE_DIGITS = 12
+
 _PAIR_SCHEMA = T.StructType([
     T.StructField("_p", T.IntegerType(), False),
     T.StructField("col_a", T.StringType(), False),
@@ -209,7 +213,7 @@ def strong_associations(v_matrix: DataFrame, min_v: float = 0.3,
                         redundant_v: float = 0.9) -> DataFrame:
     """Off-diagonal pairs ``col_a < col_b`` with V >= ``min_v``, ranked, flagged
     ``redundant`` from ``redundant_v``."""
-    w = Window.orderBy(F.desc("v"), F.asc("col_a"), F.asc("col_b"))
+    w = Window.orderBy(F.round("v", TIE_DIGITS).desc(), F.asc("col_a"), F.asc("col_b"))
     return (v_matrix.where((F.col("col_a") < F.col("col_b")) & (F.col("v") >= min_v))
             .withColumn("redundant", F.col("v") >= redundant_v)
             .withColumn("rank", F.row_number().over(w).cast("bigint"))
@@ -220,6 +224,6 @@ def cramers_v_with_target(df: DataFrame, cols: Sequence[str], target: str) -> Da
     """V of each column against ``target``, ranked by V descending, ties by name."""
     pairs = [(c, target) for c in cols if c != target]
     vs = cramers_v_pairs(df, pairs)
-    w = Window.orderBy(F.desc("v"), F.asc("column_name"))
+    w = Window.orderBy(F.round("v", TIE_DIGITS).desc(), F.asc("column_name"))
     return (vs.select(F.col("col_a").alias("column_name"), "v")
             .withColumn("rank", F.row_number().over(w).cast("bigint")))
