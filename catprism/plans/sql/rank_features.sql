@@ -68,4 +68,4 @@ SELECT 'collision_object_service', coalesce((SELECT CASE WHEN count(*) < 2 THEN
 UNION ALL
 SELECT 'suicide_reason', coalesce((SELECT CASE WHEN count(*) < 2 THEN 0.0 ELSE greatest(-sum((n / tot) * ln(n / tot)), 0.0) END FROM (SELECT count(*) AS n, sum(count(*)) OVER () AS tot FROM homicide_cases WHERE suicide_reason IS NOT NULL GROUP BY suicide_reason)), 0.0), 'entropy'
 )
-SELECT feature, score, metric, row_number() OVER (ORDER BY score DESC NULLS LAST, feature) AS rank FROM s
+SELECT feature, score, metric, row_number() OVER (ORDER BY round(score, 12) DESC NULLS LAST, feature) AS rank FROM s

@@ -75,7 +75,7 @@ UNION ALL
 SELECT 'manner' AS feature, coalesce((SELECT CASE WHEN count(*) < 2 THEN 0.0 ELSE greatest(-sum((n / tot) * ln(n / tot)), 0.0) END FROM (SELECT count(*) AS n, sum(count(*)) OVER () AS tot FROM homicide_cases WHERE manner IS NOT NULL GROUP BY manner)), 0.0) AS entropy),
 best AS (
   SELECT col_a AS feature, col_b AS best_partner, v AS best_v FROM (
-    SELECT *, row_number() OVER (PARTITION BY col_a ORDER BY v DESC, col_b) AS rn FROM vm WHERE col_a <> col_b) WHERE rn = 1),
+    SELECT *, row_number() OVER (PARTITION BY col_a ORDER BY round(v, 12) DESC, col_b) AS rn FROM vm WHERE col_a <> col_b) WHERE rn = 1),
 feats AS (SELECT DISTINCT col_a AS feature FROM vm)
 SELECT feats.feature, ent.entropy, best.best_partner, best.best_v,
        coalesce(ent.entropy >= 1.5 AND best.best_v >= 0.3, false) AS selected
