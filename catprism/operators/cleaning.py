@@ -121,11 +121,12 @@ def as_category(df: DataFrame, cols: Sequence[str], null_label: str = "nan") ->
 def standardize_missing(df: DataFrame, cols: Sequence[str] | None = None,
                         markers: Sequence[str] = MISSING_MARKERS,
                         to: str | None = None) -> DataFrame:
-    """Rewrite blanks and every spelling of a missing-data marker to ``to`` (null by default)."""
+    """Rewrite nulls, blanks and every spelling of a missing-data marker to ``to``
+    (null by default)."""
     cols = list(cols) if cols is not None else string_columns(df)
     keys = [""] + list(markers)
     marker = F.lit(to).cast("string")
-    return _replace_many(df, {c: F.when(F.coalesce(norm(q(c)).isin(keys), F.lit(False)), marker)
+    return _replace_many(df, {c: F.when(F.coalesce(norm(q(c)).isin(keys), F.lit(True)), marker)
                               .otherwise(q(c)) for c in cols})
 
 
