@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 
 from catprism.functions.text import strip_ws
 
-FIELD = r'(?:^|,)("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)'
-QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
-UNTERMINATED = r'^"((?:[^"]|"")*)$'
+# Runs of non-quote characters are taken possessively (``[^"]++``): the loop then
+# repeats once per run or doubled quote instead of once per character, so long
+# fields do not exhaust the stack of Java's backtracking matcher.  Giving back
+# part of a run could never help a match, so the fields found are unchanged.
+FIELD = r'(?:^|,)("(?:[^"]++|"")*"[^,]*|"(?:[^"]++|"")*$|[^,]*)'
+QUOTED = r'^"((?:[^"]++|"")*)"(.*)$'
+UNTERMINATED = r'^"((?:[^"]++|"")*)$'
 BOM = "﻿"
 
 # Field texts that exports use for "no value" (exact, case-sensitive).
