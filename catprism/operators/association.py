@@ -46,16 +46,16 @@ def pair_counts(df: DataFrame, pairs: Sequence[tuple[str, str]],
     ``_p`` indexes ``pairs``.  With ``with_total`` an extra ``_p = -1`` cell holds
     the table's row count, taken in the same scan.
     """
-    structs = [F.struct(F.lit(i).alias("p"), q(a).cast("string").alias("a"),
-                        q(b).cast("string").alias("b"))
-               for i, (a, b) in enumerate(pairs)]
+    # ``stack`` emits the pair rows from generated code, without building an
+    # array of structs per input row; partial aggregation then folds them.
+    args = []
+    for i, (a, b) in enumerate(pairs):
+        args += [F.lit(i), q(a).cast("string"), q(b).cast("string")]
     if with_total:
-        structs.append(F.struct(F.lit(_TOTAL_PAIR).alias("p"), F.lit("").alias("a"),
-                                F.lit("").alias("b")))
-    cells = (df.select(F.explode(F.array(*structs)).alias("c"))
-             .where(F.col("c.a").isNotNull() & F.col("c.b").isNotNull())
-             .groupBy(F.col("c.p").alias("_p"), F.col("c.a").alias("value_a"),
-                      F.col("c.b").alias("value_b"))
+        args += [F.lit(_TOTAL_PAIR), F.lit(""), F.lit("")]
+    cells = (df.select(F.stack(F.lit(len(args) // 3), *args).alias("_p", "value_a", "value_b"))
+             .where(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
+             .groupBy("_p", "value_a", "value_b")
              .agg(F.count(F.lit(1)).alias("n")))
     return cells
 
