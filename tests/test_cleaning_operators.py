@@ -100,3 +100,12 @@ def test_one_hot_appends_sorted_observed_levels(spark):
     assert out.columns == ["id", "Sex_f", "Sex_m"]
     got = [(r["Sex_f"], r["Sex_m"]) for r in out.orderBy("id").collect()]
     assert got == [(False, True), (True, False), (False, False), (True, False)]
+
+
+def test_label_encode_by_join_equals_literal_maps(spark):
+    raw = [("b", "x"), ("B", None), (None, "y"), ("a", "x"), ("b", "x"), ("á", "z")] * 3
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(raw)], "id int, s string, t string")
+    small = encoding.label_encode(df, ["s", "t"], keep=["id"])
+    joined = encoding.label_encode(df, ["s", "t"], keep=["id"], max_entries=1)
+    assert joined.columns == small.columns == ["id", "s", "t"]
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, small.collect()))
