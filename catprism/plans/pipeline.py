@@ -157,3 +157,20 @@ def chi2_scores_one_hot_targets(spark: SparkSession, base_dir: str, k: int = 10)
     w = Window.partitionBy("target").orderBy(F.desc_nulls_last("score"), F.asc("feature"))
     return (scores.drop("rank").withColumn("rank", F.row_number().over(w).cast("bigint"))
             .where(F.col("rank") <= k))
+
+
+def prepared_cramers_v_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cramér's V for every ordered pair of the prepared table's informative text
+    columns (free text aside): the associations that remain once scenes are
+    normalized, statuses and circumstances recoded and rare countries lumped."""
+    prepared = prepared_cases(spark, base_dir)
+    cols = string_columns(prepared, exclude=C.FREE_TEXT)
+    return association.cramers_v_matrix(prepared, cols, drop_constant=True)
+
+
+def prepared_feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prepared table's columns but the key and timestamp, ranked in one list:
+    entropy for text and one-hot indicator columns, normalized variance for
+    numeric ones."""
+    prepared = prepared_cases(spark, base_dir)
+    return scoring.rank_features(prepared, exclude=[C.KEY, C.PUBLISHED])
