@@ -189,3 +189,18 @@ def test_mca_matches_dense_svd_of_indicator_matrix(table, spark):
         assert np.allclose(sign * got[:, d], F[:, d], atol=1e-9)
         assert got[:, d].mean() == pytest.approx(0.0, abs=1e-9)
         assert (got[:, d] ** 2).mean() == pytest.approx(model.eigenvalues[d], rel=1e-9)
+
+
+def test_results_do_not_depend_on_partitioning(table):
+    _, df = table
+    cols = ["a", "b", "c", "k"]
+    outs = []
+    for parts in (1, 3, 11):
+        d = df.repartition(parts)
+        v = sorted((r["col_a"], r["col_b"], round(r["v"], 12))
+                   for r in association.cramers_v_matrix(d, cols).collect())
+        h = sorted((r["column_name"], round(r["entropy"], 12)) for r in scoring.entropy(d, cols).collect())
+        q = sorted((r["q"], r["value"]) for r in exact_quantiles(d.where("age IS NOT NULL"), [], "age",
+                                                                  [0.1, 0.5, 0.9]).collect())
+        outs.append((v, h, q))
+    assert outs[0] == outs[1] == outs[2]
