@@ -63,8 +63,10 @@ def fit_naive_bayes(train: DataFrame, label: str, features: Sequence[str], alpha
                     max_entries: int = MAX_BROADCAST_ROWS) -> NaiveBayesModel:
     """Learn class priors and per-feature value likelihoods from ``train``."""
     feats = list(features)
-    class_counts = {r[0]: r[1] for r in train.groupBy(q(label)).count().collect()
-                    if r[0] is not None}
+    per_class = collect_bounded(train.groupBy(q(label)).count(), max_entries)
+    if per_class is None:
+        raise ValueError(f"more than {max_entries} classes to learn")
+    class_counts = {r[0]: r[1] for r in per_class if r[0] is not None}
     classes = sorted(class_counts)
     n = sum(class_counts.values())
     long = (train.where(q(label).isNotNull())
