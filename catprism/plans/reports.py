@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catprism.functions.stats import dbl
-from catprism.operators import distributions, reports
+from catprism.operators import distributions, reports, scoring
 from catprism.plans import cases as C
 from catprism.plans.cleaning import recode_circumstance_of, recode_rules
 from catprism.plans.profiling import case_table, categorical_columns
@@ -126,3 +126,15 @@ def age_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
                                F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("n"))
                       for k in flags])
     return one.select(F.inline(pairs))
+
+
+def natural_age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Natural age in ten equal-width bins shared by all sexes, counted per victim
+    sex with empty bins kept, to compare the age profiles of the sexes."""
+    return distributions.histogram_by(case_table(spark, base_dir), "natural_age", C.SEX, 10)
+
+
+def department_hierarchy_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entropy of municipality within each department: how spread each
+    department's cases are over its municipalities, ranked from most spread."""
+    return scoring.entropy_within(case_table(spark, base_dir), "department", "municipality")
