@@ -147,14 +147,41 @@ def spelling_variants(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
             .select("column_name", "value", "n", "canonical"))
 
 
-def unify_spellings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def spelling_rewrites(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value, canonical, n)`` for every label that is not the
+    canonical spelling of its variant set."""
+    return spelling_variants(df, cols).where(F.col("value") != F.col("canonical"))
+
+
+def unify_spellings(df: DataFrame, cols: Sequence[str],
+                    max_entries: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rewrite each label to the most frequent spelling of its variant set."""
-    variants = spelling_variants(df, cols)
-    rows = collect_bounded(variants, MAX_BROADCAST_ROWS)
-    if rows is None:
-        raise ValueError("too many spelling variants to rewrite in one pass")
-    per_col: dict[str, dict] = {}
-    for r in rows:
-        if r["value"] != r["canonical"]:
+    rewrites = spelling_rewrites(df, cols)
+    rows = collect_bounded(rewrites, max_entries)
+    if rows is not None:
+        per_col: dict[str, dict] = {}
+        for r in rows:
             per_col.setdefault(r["column_name"], {})[r["value"]] = r["canonical"]
-    return _replace_many(df, {c: F.coalesce(lookup(q(c), m), q(c)) for c, m in per_col.items()})
+        return _replace_many(df, {c: F.coalesce(lookup(q(c), m), q(c)) for c, m in per_col.items()})
+    # Many rewrites: one join per column against its slice of the rewrite table,
+    # which holds each label at most once, so no row is repeated.
+    names = df.columns
+    out = df
+    for i, c in enumerate(cols):
+        r = rewrites.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_v{i}"), F.col("canonical").alias(f"_r{i}"))
+        out = (out.join(r, q(c) == F.col(f"_v{i}"), "left")
+               .withColumn(c, F.coalesce(F.col(f"_r{i}"), q(c))).drop(f"_v{i}", f"_r{i}"))
+    return out.select(*[q(c) for c in names])
+
+
+def spelling_change_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, labels_rewritten, cells_changed)``: how much unifying the
+    spellings changes each listed column, zero rows included."""
+    changed = spelling_rewrites(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_labels"), F.sum("n").alias("_cells"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
+                                            "_pos int, column_name string")
+    return (names.join(changed, "column_name", "left").orderBy("_pos")
+            .select("column_name", F.coalesce("_labels", F.lit(0)).cast("bigint").alias("labels_rewritten"),
+                    F.coalesce("_cells", F.lit(0)).cast("bigint").alias("cells_changed")))

@@ -96,6 +96,19 @@ def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.spelling_variants(df, categorical_columns(df))
 
 
+def unify_case_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The case table with every spelling-variant set of its categorical columns
+    rewritten to the set's most frequent spelling, so that one label is counted once."""
+    df = case_table(spark, base_dir)
+    return cleaning.unify_spellings(df, categorical_columns(df))
+
+
+def spelling_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per categorical column, how many labels and cells unifying the spellings rewrites."""
+    df = case_table(spark, base_dir)
+    return cleaning.spelling_change_counts(df, categorical_columns(df))
+
+
 def label_encode_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The code each label of each categorical column receives (null last)."""
     df = case_table(spark, base_dir)

@@ -109,3 +109,18 @@ def test_label_encode_by_join_equals_literal_maps(spark):
     joined = encoding.label_encode(df, ["s", "t"], keep=["id"], max_entries=1)
     assert joined.columns == small.columns == ["id", "s", "t"]
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, small.collect()))
+
+
+def test_unify_spellings_join_path_matches_literal_path(spark):
+    rows = [(0, "Vía", "x"), (1, "via", None), (2, "VIA ", "X"), (3, "vía", "x"),
+            (4, "vía", "y"), (5, None, "Y "), (6, "Casa", "y")]
+    df = spark.createDataFrame(rows, "id int, s string, t string")
+    small = cleaning.unify_spellings(df, ["s", "t"]).orderBy("id").collect()
+    joined = cleaning.unify_spellings(df, ["s", "t"], max_entries=0)
+    assert joined.columns == ["id", "s", "t"]
+    assert [tuple(r) for r in joined.orderBy("id").collect()] == [tuple(r) for r in small]
+    assert [r["s"] for r in small] == ["vía"] * 5 + [None, "Casa"]
+    assert [r["t"] for r in small] == ["x", None, "x", "x", "y", "y", "y"]
+    counts = {r["column_name"]: (r["labels_rewritten"], r["cells_changed"])
+              for r in cleaning.spelling_change_counts(df, ["s", "t", "id"]).collect()}
+    assert counts == {"s": (3, 3), "t": (2, 2), "id": (0, 0)}
