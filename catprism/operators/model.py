@@ -17,7 +17,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catprism.functions.columns import q
@@ -89,3 +89,75 @@ def fit_naive_bayes(train: DataFrame, label: str, features: Sequence[str], alpha
         unseen[f] = [math.log(alpha / denom[c]) for c in classes]
     log_prior = [math.log(class_counts[c] / n) for c in classes]
     return NaiveBayesModel(classes, feats, log_prior, tables, unseen)
+
+
+def expanding_window_accuracy(df: DataFrame, label: str, features: Sequence[str], period: str,
+                              alpha: float = 1.0) -> DataFrame:
+    """``(period, train_rows, test_rows, correct, accuracy)``: for each period, the
+    accuracy on its rows of the naive Bayes model learned from all earlier periods.
+
+    Every period is evaluated in one pass: the ``(period, feature, value, class)``
+    counts are added into each later period they train (an expansion bounded by
+    the number of periods), so no per-period model is collected or looped over.
+    A row scores ``log prior + sum of log(alpha / denominator)`` per class, plus
+    ``log(n + alpha) - log(alpha)`` for each of its values seen with that class,
+    which equals the smoothed likelihood sum of ``NaiveBayesModel.predict``.
+    Identical test rows are scored once with a weight.  Rows with a null label or
+    period are left out; the first period, with nothing earlier, is not reported.
+    """
+    feats = list(features)
+    enc = (df.where(q(label).isNotNull() & q(period).isNotNull())
+           .select(q(period).cast("bigint").alias("_p"), q(label).cast("string").alias("_y"),
+                   *[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(f) for f in feats]))
+    last = enc.agg(F.max("_p").alias("m")).first()["m"]
+    if last is None:
+        return df.sparkSession.createDataFrame(
+            [], "period bigint, train_rows bigint, test_rows bigint, correct bigint, accuracy double")
+    later = F.explode(F.sequence(F.col("_p") + 1, F.lit(last).cast("bigint"))).alias("_e")
+
+    def forward(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Each period's counts, added into every later period they train.
+        return (counts.where(F.col("_p") < F.lit(last)).select(later, *keys, "_n")
+                .groupBy("_e", *keys).agg(F.sum("_n").alias("_n")))
+
+    long = enc.unpivot(["_p", "_y"], feats, "_f", "_v")
+    cells = forward(long.groupBy("_p", "_f", "_v", "_y").agg(F.count(F.lit(1)).alias("_n")),
+                    ["_f", "_v", "_y"])
+    classes = forward(enc.groupBy("_p", "_y").agg(F.count(F.lit(1)).alias("_n")), ["_y"])
+    vocab = (cells.select("_e", "_f", "_v").distinct().groupBy("_e", "_f")
+             .agg((F.count(F.lit(1)) + 1).alias("_vocab")))
+    names = df.sparkSession.createDataFrame([(f,) for f in feats], "_f string")
+    # A feature with no values seen yet still has a vocabulary of one (the unseen value).
+    vocab_all = (classes.select("_e").distinct().join(F.broadcast(names), how="inner")
+                 .join(vocab, ["_e", "_f"], "left")
+                 .select("_e", "_f", F.coalesce("_vocab", F.lit(1)).alias("_vocab")))
+    totals = F.sum("_n").over(Window.partitionBy("_e"))
+    prior = classes.select("_e", "_y", "_n", F.log(F.col("_n").cast("double") / totals).alias("_prior"),
+                           totals.alias("_train"))
+    base = (prior.join(vocab_all, "_e")
+            .groupBy("_e", "_y", "_prior", "_train")
+            .agg(F.sum(F.log(F.lit(alpha) / (F.col("_n") + F.lit(alpha) * F.col("_vocab"))))
+                 .alias("_unseen"))
+            .select("_e", "_y", "_train", (F.col("_prior") + F.col("_unseen")).alias("_base")))
+
+    tests = (enc.groupBy("_p", "_y", *feats).agg(F.count(F.lit(1)).alias("_w"))
+             .withColumn("_k", F.struct("_p", "_y", *feats)))
+    seen = (tests.select("_k", "_p", F.explode(F.array(*[
+                F.struct(F.lit(f).alias("_f"), F.col(f).alias("_v")) for f in feats])).alias("_fv"))
+            .select("_k", F.col("_p").alias("_e"), "_fv._f", "_fv._v")
+            .join(cells, ["_e", "_f", "_v"])
+            .groupBy("_k", "_y")
+            .agg(F.sum(F.log(F.col("_n") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("_seen")))
+    scored = (tests.select("_k", F.col("_p").alias("_e"), F.col("_y").alias("_actual"), "_w")
+              .join(base, "_e")
+              .join(seen, ["_k", "_y"], "left")
+              .withColumn("_s", F.col("_base") + F.coalesce("_seen", F.lit(0.0))))
+    best = (scored.groupBy("_k", "_e", "_actual", "_w", "_train")
+            .agg(F.min_by("_y", F.struct(-F.col("_s"), F.col("_y"))).alias("_pred")))
+    return (best.groupBy(F.col("_e").alias("period"))
+            .agg(F.first("_train").cast("bigint").alias("train_rows"),
+                 F.sum("_w").cast("bigint").alias("test_rows"),
+                 F.sum(F.when(F.col("_pred") == F.col("_actual"), F.col("_w")).otherwise(0))
+                 .cast("bigint").alias("correct"))
+            .withColumn("accuracy", F.col("correct").cast("double") / F.col("test_rows"))
+            .orderBy("period"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catprism.functions.columns import string_columns
-from catprism.operators.model import fit_naive_bayes
+from catprism.operators.model import expanding_window_accuracy, fit_naive_bayes
 from catprism.plans import cases as C
 from catprism.plans.cleaning import recode_circumstance_of, recode_rules
 from catprism.plans.profiling import case_table
@@ -38,3 +38,17 @@ def circumstance_group_model(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = df.where(held | ~known).withColumn("held_out", held)
     out = model.predict(scored, keep=[C.KEY, "held_out"])
     return out.select(C.KEY, F.col("predicted").alias("predicted_group"), "confidence", "held_out")
+
+
+def circumstance_model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the circumstance-group classifier generalizes forward in time: for
+    each publication year, its accuracy on that year's known cases when trained on
+    the known cases published in earlier years only."""
+    raw = case_table(spark, base_dir)
+    df = (recode_circumstance_of(raw, recode_rules(spark, base_dir))
+          .withColumnRenamed(C.CIRCUMSTANCE, GROUP)
+          .where(F.col(GROUP) != F.lit(C.UNKNOWN_GROUP))
+          .withColumn("_published_year", F.year(C.PUBLISHED)))
+    out = expanding_window_accuracy(df, GROUP, model_features(raw.withColumnRenamed(
+        C.CIRCUMSTANCE, GROUP)), "_published_year")
+    return out.withColumnRenamed("period", "publication_year")

@@ -64,3 +64,26 @@ def test_held_out_accuracy_beats_the_majority_group(spark, root):
     unknown = truth.where(F.col("truth") == C.UNKNOWN_GROUP).count()
     assert out.where(~F.col("held_out")).count() == unknown
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_expanding_window_accuracy_matches_one_fit_per_year(spark, root, scale):
+    base = f"{root}/{scale}"
+    raw = case_table(spark, base)
+    df = (recode_circumstance_of(raw, recode_rules(spark, base))
+          .withColumnRenamed(C.CIRCUMSTANCE, model.GROUP)
+          .where(F.col(model.GROUP) != F.lit(C.UNKNOWN_GROUP))
+          .withColumn("_year", F.year(C.PUBLISHED)))
+    feats = model.model_features(raw.withColumnRenamed(C.CIRCUMSTANCE, model.GROUP))
+    got = {r["publication_year"]: r for r in model.circumstance_model_accuracy(spark, base).collect()}
+    years = sorted(r[0] for r in df.select("_year").distinct().collect())
+    assert sorted(got) == years[1:]
+    for y in years[1:]:
+        fitted = fit_naive_bayes(df.where(F.col("_year") < y), model.GROUP, feats)
+        test = df.where(F.col("_year") == y)
+        pred = fitted.predict(test, keep=[model.GROUP]).collect()
+        correct = sum(1 for r in pred if r["predicted"] == r[model.GROUP])
+        assert got[y]["test_rows"] == len(pred)
+        assert got[y]["train_rows"] == df.where(F.col("_year") < y).count()
+        assert got[y]["correct"] == correct
+        assert got[y]["accuracy"] == pytest.approx(correct / len(pred))
