@@ -25,6 +25,9 @@ from catprism.operators.lookup import MAX_BROADCAST_ROWS, collect_bounded, map_l
 
 NULL_VALUE = "\u0000null"
 
+# Classes a model may learn: each row carries one score per class.
+MAX_CLASSES = 10_000
+
 
 @dataclass
 class NaiveBayesModel:
@@ -59,13 +62,68 @@ class NaiveBayesModel:
                         (F.lit(1.0) / norm).alias("confidence")))
 
 
+@dataclass
+class JoinedNaiveBayesModel:
+    """The same classifier when its value table is too large to ship to tasks: the
+    table stays a DataFrame and rows are scored by joins.
+
+    Each distinct feature vector is scored once, as the per-class base
+    ``log prior + sum of log(alpha / denominator)`` plus ``log(n + alpha) -
+    log(alpha)`` for each of its values seen with the class, which equals the sum
+    of smoothed log-likelihoods.  Predictions join back to the rows on the vector;
+    adaptive execution splits a vector shared by very many rows.
+    """
+    classes: list[str]
+    features: list[str]
+    class_counts: dict[str, int]
+    cells: DataFrame
+    alpha: float
+
+    def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``keep`` columns, ``predicted`` and ``confidence``, as ``NaiveBayesModel.predict``."""
+        spark = df.sparkSession
+        feats, alpha = self.features, self.alpha
+        n = sum(self.class_counts.values())
+        vocab = (self.cells.select("_feature", "_value").distinct().groupBy("_feature")
+                 .agg((F.count(F.lit(1)) + 1).alias("_vocab")))
+        names = spark.createDataFrame([(f,) for f in feats], "_feature string")
+        vocab = (names.join(vocab, "_feature", "left")
+                 .select("_feature", F.coalesce("_vocab", F.lit(1)).alias("_vocab")).collect())
+        # One row per class: the classes and features are few and known here.
+        base = F.array(*[F.struct(F.lit(c).alias("_y"), F.lit(math.log(self.class_counts[c] / n) + sum(
+            math.log(alpha / (self.class_counts[c] + alpha * r["_vocab"])) for r in vocab)).alias("_base"))
+            for c in self.classes])
+        vec = F.struct(*[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(f) for f in feats])
+        rows = df.select(*[q(c) for c in keep], vec.alias("_k"))
+        vectors = rows.select("_k").distinct()
+        seen = (vectors.select("_k", F.explode(F.array(*[
+                    F.struct(F.lit(f).alias("_feature"), F.col("_k")[f].alias("_value"))
+                    for f in feats])).alias("_fv"))
+                .select("_k", "_fv._feature", "_fv._value")
+                .join(self.cells, ["_feature", "_value"])
+                .groupBy("_k", "_y")
+                .agg(F.sum(F.log(F.col("_n") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("_seen")))
+        scored = (vectors.select("_k", F.explode(base).alias("_c")).select("_k", "_c._y", "_c._base")
+                  .join(seen, ["_k", "_y"], "left")
+                  .withColumn("_s", F.col("_base") + F.coalesce("_seen", F.lit(0.0))))
+        top = F.max("_s").over(Window.partitionBy("_k"))
+        best = (scored.withColumn("_top", top)
+                .groupBy("_k")
+                .agg(F.min_by("_y", F.struct(-F.col("_s"), F.col("_y"))).alias("predicted"),
+                     (F.lit(1.0) / F.sum(F.exp(F.col("_s") - F.col("_top")))).alias("confidence")))
+        return rows.join(best, "_k").select(*[q(c) for c in keep], "predicted", "confidence")
+
+
 def fit_naive_bayes(train: DataFrame, label: str, features: Sequence[str], alpha: float = 1.0,
-                    max_entries: int = MAX_BROADCAST_ROWS) -> NaiveBayesModel:
-    """Learn class priors and per-feature value likelihoods from ``train``."""
+                    max_entries: int = MAX_BROADCAST_ROWS,
+                    max_classes: int = MAX_CLASSES) -> NaiveBayesModel | JoinedNaiveBayesModel:
+    """Learn class priors and per-feature value likelihoods from ``train``; the
+    value table is shipped to tasks when it has at most ``max_entries`` rows and
+    joined otherwise."""
     feats = list(features)
-    per_class = collect_bounded(train.groupBy(q(label)).count(), max_entries)
+    per_class = collect_bounded(train.groupBy(q(label)).count(), max_classes)
     if per_class is None:
-        raise ValueError(f"more than {max_entries} classes to learn")
+        raise ValueError(f"more than {max_classes} classes to learn")
     class_counts = {r[0]: r[1] for r in per_class if r[0] is not None}
     classes = sorted(class_counts)
     n = sum(class_counts.values())
@@ -76,7 +134,7 @@ def fit_naive_bayes(train: DataFrame, label: str, features: Sequence[str], alpha
     cells = long.groupBy("_feature", "_value", "_y").agg(F.count(F.lit(1)).alias("_n"))
     rows = collect_bounded(cells, max_entries)
     if rows is None:
-        raise ValueError(f"more than {max_entries} feature values to learn from")
+        return JoinedNaiveBayesModel(classes, feats, class_counts, cells, alpha)
     seen: dict[str, dict[str, dict[str, int]]] = {f: {} for f in feats}
     for r in rows:
         seen[r["_feature"]].setdefault(r["_value"], {})[r["_y"]] = r["_n"]
@@ -126,9 +184,9 @@ def expanding_window_accuracy(df: DataFrame, label: str, features: Sequence[str]
     classes = forward(enc.groupBy("_p", "_y").agg(F.count(F.lit(1)).alias("_n")), ["_y"])
     vocab = (cells.select("_e", "_f", "_v").distinct().groupBy("_e", "_f")
              .agg((F.count(F.lit(1)) + 1).alias("_vocab")))
-    names = df.sparkSession.createDataFrame([(f,) for f in feats], "_f string")
     # A feature with no values seen yet still has a vocabulary of one (the unseen value).
-    vocab_all = (classes.select("_e").distinct().join(F.broadcast(names), how="inner")
+    vocab_all = (classes.select("_e").distinct()
+                 .select("_e", F.explode(F.array(*[F.lit(f) for f in feats])).alias("_f"))
                  .join(vocab, ["_e", "_f"], "left")
                  .select("_e", "_f", F.coalesce("_vocab", F.lit(1)).alias("_vocab")))
     totals = F.sum("_n").over(Window.partitionBy("_e"))
