@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from catprism.sources.tables import job_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table to the shared folder and reads it back.
+
+    What follows then starts from files instead of from the steps before, so a lost
+    executor costs only the tasks it ran, and later readers fetch only the columns
+    they need.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
