@@ -89,10 +89,10 @@ def shingles(words: Words, width: int) -> list[np.ndarray]:
         if end - start >= width:
             out.append(np.unique(joint[start : end - width + 1]))
         elif end > start:
-            short = np.uint64(end - start) * np.uint64(_BASE)
-            for h in hashes[start:end]:
-                short = mix(np.array([short]) + h)[0]
-            out.append(np.array([short]))
+            short = np.array([end - start], np.uint64)
+            for at in range(start, end):
+                short = mix(short + hashes[at])
+            out.append(short)
         else:
             out.append(np.zeros(0, np.uint64))
     return out
