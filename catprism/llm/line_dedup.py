@@ -15,17 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.similar_sets import SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, set_rows
+from catprism.llm.similar_sets import KEYS, SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, passes, set_rows
 from catprism.llm.tables import written
-from catprism.llm.text_kernels import SpanHasher, blocks, mix, normal
+from catprism.llm.text_kernels import SpanHasher, blocks, mix, normal, slices
 
 WIDTH, BANDS, BINS_PER_BAND = 5, 20, 5
 CELL_LONGS = 8
 LINES_PER_DOCUMENT = 8  # only scales the number of buckets
 VALUE_BITS = 44
+SPREAD = 2654435761  # tells the lines of a document apart in a filter of lines
 
 
 def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,36 +68,44 @@ def _lines(text: bytes | None) -> Iterator[tuple[int, bytes]]:
             yield place, line
 
 
-def _profiles(buckets: int):
-    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(row, place, line) for row, text in zip(batch.column(0).to_pylist(), batch.column(1)) for place, line in _lines(text.as_py())]
-            at, keys, ids = 0, [], []
-            for lines in blocks(line for *_, line in found):
-                elements, sizes = line_shingles(lines)
-                names = element_sum(elements, sizes)
-                rows, places, _ = zip(*found[at : at + len(lines)])
-                yield set_rows(rows, places, names, sizes, parity_cells(elements, sizes, CELL_LONGS))
-                _, one = np.unique(names, return_index=True)
-                keys.append(band_keys(elements, sizes)[one].reshape(-1))
-                ids.append(np.repeat(names[one], BANDS))
-                at += len(lines)
-            if keys:
-                yield from key_rows(np.concatenate(keys), np.concatenate(ids), buckets)
-
-    return profiles
-
-
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, wanted in zip(batch.column(0), batch.column(1)):
-            wanted = wanted.values.to_numpy()
-            for lines in blocks(line for _, line in _lines(text.as_py())):
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found = [(row, place, line) for row, text in zip(batch.column(0).to_pylist(), batch.column(1)) for place, line in _lines(text.as_py())]
+        at = 0
+        for lines in blocks(line for *_, line in found):
+            elements, sizes = line_shingles(lines)
+            rows, places, _ = zip(*found[at : at + len(lines)])
+            yield set_rows(rows, places, element_sum(elements, sizes), sizes, parity_cells(elements, sizes, CELL_LONGS))
+            at += len(lines)
+
+
+def _keys(buckets: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = []
+            for lines in blocks(line for text in batch.column(1) for _, line in _lines(text.as_py())):
                 elements, sizes = line_shingles(lines)
-                names, ends = element_sum(elements, sizes), np.cumsum(sizes)
-                for i in np.flatnonzero(np.isin(names, wanted)):
-                    values = elements[ends[i] - sizes[i] : ends[i]].view(np.int64)
-                    yield pa.record_batch({"id": pa.array(names[i : i + 1]), "elements": pa.array([values], pa.list_(pa.int64()))})
+                names, one = np.unique(element_sum(elements, sizes), return_index=True)
+                found.append((band_keys(elements, sizes)[one].reshape(-1), np.repeat(names, BANDS)))
+            if found:
+                yield from key_rows(*map(np.concatenate, zip(*found)), buckets)
+
+    return keys
+
+
+def _elements(filter_: Broadcast[np.ndarray]):
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            places = [(row, place, line) for row, text in zip(batch.column(0).to_pylist(), batch.column(1)) for place, line in _lines(text.as_py())]
+            rows, lines_no = (np.array([x[i] for x in places], np.int64) for i in (0, 1))
+            wanted = passes(filter_.value, rows ^ (lines_no * SPREAD))
+            for lines in blocks(line for (*_, line), use in zip(places, wanted) if use):
+                values, sizes = line_shingles(lines)
+                offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+                yield pa.record_batch({"id": pa.array(element_sum(values, sizes)), "elements": lists})
+
+    return elements
 
 
 def line_groups(docs: DataFrame, share: int = 80) -> DataFrame:
@@ -108,14 +118,16 @@ def line_groups(docs: DataFrame, share: int = 80) -> DataFrame:
     """
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     buckets = rows.count() * LINES_PER_DOCUMENT // SETS_PER_BUCKET + 1
-    table = written(rows.select("row", "text").mapInArrow(_profiles(buckets), SETS), "line_sets")
+    texts = rows.select("row", "text")
+    table = written(texts.mapInArrow(_sets, SETS), "line_sets")
 
-    def elements(needed: DataFrame) -> DataFrame:
-        wanted = needed.groupBy("row").agg(F.collect_set("id").alias("ids"))
-        return rows.join(wanted, "row").select("text", "ids").mapInArrow(_elements, "id long, elements array<long>")
+    def elements(filter_: np.ndarray) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(filter_)
+        return texts.mapInArrow(_elements(shared), "id long, elements array<long>")
 
-    roots = linked_components(table, elements, CELL_LONGS, share)
-    lines = table.where("size is not null").select("row", "id", F.col("place").alias("line_no"))
+    lines = table.withColumn("row", F.col("row").bitwiseXOR(F.col("place") * F.lit(SPREAD)))
+    roots = linked_components(texts.mapInArrow(_keys(buckets), KEYS), lines, elements, share)
+    lines = table.select("row", "id", F.col("place").alias("line_no"))
     lines = lines.join(rows.select("row", "doc_id").distinct(), "row").join(roots, "id", "left")
     lines = written(lines.distinct().select("row", "doc_id", "line_no", F.coalesce("root", "id").alias("root")), "lines")
     first = lines.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("group_size"))

@@ -17,12 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.similar_sets import SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, set_rows
+from catprism.llm.similar_sets import KEYS, SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, passes, set_rows
 from catprism.llm.tables import written
-from catprism.llm.text_kernels import Words, blocks, mix, normal, shingles
+from catprism.llm.text_kernels import Words, blocks, mix, normal, shingles, slices
 
 CELL_LONGS = 16
 #: Cost of comparing two fingerprints, in keys sent.
@@ -80,34 +81,47 @@ def segment_keys(elements: np.ndarray, sizes: np.ndarray, share: int, population
     return np.concatenate(keys).view(np.int64), np.concatenate(sets)
 
 
-def _profiles(width: int, share: int, population: int, buckets: int):
-    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, at, keys, ids = batch.column(0).to_numpy(), 0, [], []
+def _shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All elements, and the size and identifier of each text's set."""
+    found = shingles(Words(texts), width)
+    sizes, elements = np.array([len(x) for x in found]), np.concatenate(found)
+    return elements, sizes, element_sum(elements, sizes)
+
+
+def _sets(width: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, at = batch.column(0).to_numpy(), 0
             for texts in blocks(normal(x.as_py()) for x in batch.column(1)):
-                found = shingles(Words(texts), width)
-                sizes, elements = np.array([len(x) for x in found]), np.concatenate(found)
-                names = element_sum(elements, sizes)
+                elements, sizes, names = _shingle_sets(texts, width)
                 yield set_rows(rows[at : at + len(texts)], np.zeros(len(texts), int), names, sizes, parity_cells(elements, sizes, CELL_LONGS))
-                key, owner = segment_keys(elements, sizes, share, population)
-                keys.append(key)
-                ids.append(names[owner])
                 at += len(texts)
-            if keys:
-                yield from key_rows(np.concatenate(keys), np.concatenate(ids), buckets)
 
-    return profiles
+    return sets
+
+
+def _keys(width: int, share: int, population: int, buckets: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = []
+            for texts in blocks(normal(x.as_py()) for x in batch.column(1)):
+                elements, sizes, names = _shingle_sets(texts, width)
+                key, owner = segment_keys(elements, sizes, share, population)
+                found.append((key, names[owner]))
+            if found:
+                yield from key_rows(*map(np.concatenate, zip(*found)), buckets)
+
+    return keys
 
 
-def _elements(width: int):
+def _elements(width: int, filter_: Broadcast[np.ndarray]):
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in blocks(normal(x.as_py()) for x in batch.column(0)):
-                found = shingles(Words(texts), width)
-                sizes, values = np.array([len(x) for x in found]), np.concatenate(found)
+        for batch in slices(batches):
+            wanted = batch.filter(pa.array(passes(filter_.value, batch.column(0).to_numpy())))
+            for texts in blocks(normal(x.as_py()) for x in wanted.column(1)):
+                values, sizes, names = _shingle_sets(texts, width)
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
-                yield pa.record_batch({"id": pa.array(element_sum(values, sizes)), "elements": lists})
+                yield pa.record_batch({"id": pa.array(names), "elements": pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))})
 
     return elements
 
@@ -124,13 +138,16 @@ def document_components(docs: DataFrame, width: int = 5, share: int = 80) -> Dat
     """
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     population = rows.count()
-    table = written(rows.select("row", "text").mapInArrow(_profiles(width, share, population, population // SETS_PER_BUCKET + 1), SETS), "shingle_sets")
+    texts = rows.select("row", "text")
+    table = written(texts.mapInArrow(_sets(width), SETS), "shingle_sets")
+    keys = texts.mapInArrow(_keys(width, share, population, population // SETS_PER_BUCKET + 1), KEYS)
 
-    def elements(needed: DataFrame) -> DataFrame:
-        return rows.join(needed.select("row").distinct(), "row", "left_semi").select("text").mapInArrow(_elements(width), "id long, elements array<long>")
+    def elements(filter_: np.ndarray) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(filter_)
+        return texts.mapInArrow(_elements(width, shared), "id long, elements array<long>")
 
-    roots = linked_components(table, elements, CELL_LONGS, share)
-    sets = table.where("size is not null").groupBy("row").agg(F.first("id").alias("id"), F.first("size").cast("long").alias("n_shingles"))
+    roots = linked_components(keys, table.where("size > 0"), elements, share)
+    sets = table.groupBy("row").agg(F.first("id").alias("id"), F.first("size").cast("long").alias("n_shingles"))
     placed = rows.select("doc_id", "row").join(sets, "row").join(roots, "id", "left")
     placed = written(placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "id")).alias("root")), "placed")
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -1,8 +1,8 @@
 """Links between similar sets, from keys that similar sets share.
 
 Every distinct set has an identifier (a hash of its content, so copies are one set),
-its size, and a fingerprint: for each of a number of cells, whether an odd number of
-its elements fall there. Two fingerprints differ in no more cells than the sets
+its size, and a fingerprint: for each of a number of cells, more for large sets, whether
+an odd number of its elements fall there. Two fingerprints differ in no more cells than the sets
 differ in elements, so they rule pairs out without error.
 
 Sets that share a key might be similar. Linking all of them with each other would
@@ -29,9 +29,13 @@ from catprism.llm.components import connected_components
 from catprism.llm.tables import written
 from catprism.llm.text_kernels import mix
 
-#: Columns of a table of sets and keys. A row is either a set or a packed part of one bucket of keys.
-SETS = "row long, place int, id long, size int, cells array<long>, bucket int, keys binary, ids binary, key long, center long"
+#: Columns of sets. ``row`` tells which row of the source a set is from, and ``place`` where in it.
+SETS = "row long, place int, id long, size int, cells array<long>"
+#: Columns of keys. A row is either a set in a group or a packed part of one bucket of keys.
+KEYS = "bucket int, keys binary, ids binary, key long, id long, center long"
 SETS_PER_BUCKET = 8_000
+#: Bits of the filter that picks source rows to read again; it is a fixed 2 MB.
+FILTER_BITS = 1 << 24
 
 
 def element_sum(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -41,12 +45,13 @@ def element_sum(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def parity_cells(elements: np.ndarray, sizes: np.ndarray, longs: int) -> np.ndarray:
-    """The fingerprint of each set as a row of 64-bit values."""
-    cells = 64 * longs
-    place = np.repeat(np.arange(len(sizes)), sizes) * cells + (mix(elements) % np.uint64(cells)).astype(np.int64)
-    odd = np.bincount(place, minlength=len(sizes) * cells).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(len(sizes), cells), axis=1).view(np.int64)
+def parity_cells(elements: np.ndarray, sizes: np.ndarray, longs: int) -> pa.Array:
+    """The fingerprint of each set: ``longs`` 64-bit values, or four times as many if the set has an element for each bit."""
+    widths = np.where(sizes < 64 * longs, longs, 4 * longs)
+    ends = np.cumsum(widths)
+    place = np.repeat(64 * (ends - widths), sizes) + (mix(elements) % np.repeat(64 * widths, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=64 * widths.sum()).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(np.packbits(odd).view(np.int64)))
 
 
 def groups(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,24 +67,22 @@ def groups(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys, ids, np.repeat(ids[first], sizes), np.repeat(sizes, sizes)
 
 
-def set_rows(rows, places, ids, sizes, cells) -> pa.RecordBatch:
-    """Rows of ``SETS`` for sets; ``cells`` has one row of 64-bit values for each."""
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * (cells.shape[1] if len(ids) else 0)
-    return _batch(
-        len(ids), row=pa.array(rows, pa.int64()), place=pa.array(places, pa.int32()), id=pa.array(ids, pa.int64()), size=pa.array(sizes, pa.int32()),
-        cells=pa.ListArray.from_arrays(offsets, pa.array(cells.reshape(-1), pa.int64())),
-    )
+def set_rows(rows, places, ids: np.ndarray, sizes: np.ndarray, cells: pa.Array) -> pa.RecordBatch:
+    """Rows of ``SETS``."""
+    columns = {"row": (rows, pa.int64()), "place": (places, pa.int32()), "id": (ids, pa.int64()), "size": (sizes, pa.int32())}
+    return pa.record_batch({name: pa.array(*column) for name, column in columns.items()} | {"cells": cells})
 
 
 def key_rows(keys: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SETS`` for the keys of a batch.
+    """Rows of ``KEYS`` for the keys of a batch.
 
-    Groups within the batch are written out as such, and only their smallest set goes on,
-    so a key that very many sets share is one entry for each batch.
+    Groups within the batch are written out as such, and only their smallest set goes on
+    to meet other batches, so a key that very many sets share is one entry for each batch.
     """
     keys, ids, center, size = groups(keys, ids)
     many = size > 1
-    yield _batch(int(many.sum()), key=pa.array(keys[many]), id=pa.array(ids[many]), center=pa.array(center[many]))
+    # Finished groups are dealt out evenly, whatever their key.
+    yield _batch(int(many.sum()), bucket=pa.array(np.arange(many.sum()) % buckets, pa.int32()), key=pa.array(keys[many]), id=pa.array(ids[many]), center=pa.array(center[many]))
     keys, ids = keys[ids == center], ids[ids == center]
     bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
@@ -89,10 +92,7 @@ def key_rows(keys: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.Rec
     yield _batch(len(used), bucket=pa.array(used, pa.int32()), keys=pa.array(packed[0], pa.binary()), ids=pa.array(packed[1], pa.binary()))
 
 
-_KINDS = {
-    "row": pa.int64(), "place": pa.int32(), "id": pa.int64(), "size": pa.int32(), "cells": pa.list_(pa.int64()),
-    "bucket": pa.int32(), "keys": pa.binary(), "ids": pa.binary(), "key": pa.int64(), "center": pa.int64(),
-}
+_KINDS = {"bucket": pa.int32(), "keys": pa.binary(), "ids": pa.binary(), "key": pa.int64(), "id": pa.int64(), "center": pa.int64()}
 
 
 def _batch(rows: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -100,37 +100,53 @@ def _batch(rows: int, **columns: pa.Array) -> pa.RecordBatch:
 
 
 def _bucket_groups(bucket: pa.Table) -> pa.Table:
-    keys, ids = (np.frombuffer(b"".join(x.as_py() for x in bucket[name]), np.int64) for name in ("keys", "ids"))
+    """The groups that the packed keys of a bucket form, and those that came finished."""
+    packed = bucket.select(["keys", "ids"]).drop_null()
+    keys, ids = (np.frombuffer(b"".join(x.as_py() for x in packed[name]), np.int64) for name in ("keys", "ids"))
     keys, ids, center, size = groups(keys, ids)
-    return pa.table({name: pa.array(x[size > 1], pa.int64()) for name, x in (("key", keys), ("id", ids), ("center", center))})
+    met = pa.table({name: pa.array(x[size > 1], pa.int64()) for name, x in (("key", keys), ("id", ids), ("center", center))})
+    return pa.concat_tables([met, bucket.select(["key", "id", "center"]).drop_null()])
 
 
-def _may_link(a: str, b: str, longs: int, share: int) -> Column:
+def _may_link(a: str, b: str, share: int) -> Column:
     """False only for pairs whose sizes or fingerprints rule out ``share`` hundredths of their union in common."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differ = sum(F.bit_count(F.col(f"{a}.cells")[i].bitwiseXOR(F.col(f"{b}.cells")[i])) for i in range(longs))
+    size_a, size_b, cells_a, cells_b = (F.col(f"{x}.{name}") for name in ("size", "cells") for x in (a, b))
+    differ = F.aggregate(F.zip_with(cells_a, cells_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, x: sum_ + x)
     sizes = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * share
-    return sizes & (differ * (100 + share) <= (size_a + size_b) * (100 - share))
+    return sizes & ((F.size(cells_a) != F.size(cells_b)) | (differ * (100 + share) <= (size_a + size_b) * (100 - share)))
 
 
-def linked_components(table: DataFrame, elements: Callable[[DataFrame], DataFrame], longs: int, share: int) -> DataFrame:
+def row_filter(rows: DataFrame) -> np.ndarray:
+    """A fixed-size bit map in which the bit of every value of ``row`` is set."""
+    bit = F.pmod("row", F.lit(FILTER_BITS))
+    words = rows.groupBy((bit / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row, {FILTER_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    filter_ = np.zeros(FILTER_BITS // 64, np.int64)
+    filter_[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return filter_.view(np.uint8)
+
+
+def passes(filter_: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether the bit of each value is set; false for no value the filter was made of."""
+    bit = rows % FILTER_BITS
+    return (filter_[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.ndarray], DataFrame], share: int) -> DataFrame:
     """Components of the sets that have at least ``share`` hundredths of their union in common.
 
-    ``table`` has the columns of ``SETS``. ``elements`` gets a table of identifiers (id)
-    with one row of the source each (row), and returns id and elements for them. Returns id
+    ``keys`` has the columns of ``KEYS`` and ``sets`` those of ``SETS``. ``elements`` gets a filter of
+    source rows and returns id and elements at least for the sets of these rows. Returns id
     and root for every set with a link.
     """
-    local = table.where("key is not null").select("key", "id", "center")
-    packed = table.where("bucket is not null").select("bucket", "keys", "ids")
-    members = written(packed.groupBy("bucket").applyInArrow(_bucket_groups, "key long, id long, center long").unionByName(local), "groups")
+    members = written(keys.groupBy("bucket").applyInArrow(_bucket_groups, "key long, id long, center long"), "groups")
     used = members.select("id").distinct()
-    sets = table.where("size is not null").select("id", "size", "cells", "row").join(used, "id", "left_semi").dropDuplicates(["id"])
-    sets = written(sets, "sets")
+    sets = written(sets.select("id", "size", "cells", "row").join(used, "id", "left_semi").dropDuplicates(["id"]), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        own = written(elements(sets.select("id", "row").join(needed, "id", "left_semi")).dropDuplicates(["id"]), "elements")
+        rows = row_filter(sets.select("id", "row").join(needed, "id", "left_semi"))
+        own = written(elements(rows).join(needed, "id", "left_semi").dropDuplicates(["id"]), "elements")
         both = pairs.join(own.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a").join(
             own.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b"
         )
@@ -140,7 +156,7 @@ def linked_components(table: DataFrame, elements: Callable[[DataFrame], DataFram
     stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     first = sets.select(F.col("id").alias("a"), F.struct("size", "cells").alias("s"))
     second = sets.select(F.col("id").alias("b"), F.struct("size", "cells").alias("t"))
-    links = verified(stars.join(first, "a").join(second, "b").where(_may_link("s", "t", longs, share)).select("a", "b"))
+    links = verified(stars.join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b"))
 
     roots = connected_components(links)
     placed = members.select("key", "id").distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -149,5 +165,5 @@ def linked_components(table: DataFrame, elements: Callable[[DataFrame], DataFram
     open_ = written(placed.join(split, "key").join(sets.drop("row"), "id"), "open_groups")
     a, b = open_.where("root != main").alias("s"), open_.alias("t")
     apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
-    rest = a.join(b, apart & _may_link("s", "t", longs, share)).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
+    rest = a.join(b, apart & _may_link("s", "t", share)).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
     return connected_components(links.unionByName(verified(rest)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -65,6 +66,13 @@ def blocks(texts: Iterable[bytes], size: int = BLOCK_BYTES) -> Iterator[list[byt
         yield group
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, where each row needs many times its own size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class Words:
     """Hashes of the words of normal texts; ``bounds`` has the first word of each text, and the end."""
 
