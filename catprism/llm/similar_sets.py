@@ -160,8 +160,10 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
 
     roots = connected_components(links)
     placed = members.select("key", "id").distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    split = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"))
-    split = split.where("n > 2 and low != high").select("key", "main")
+    content = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("content")
+    split = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), content)
+    # Copies share many keys, and most of their groups hold the same sets: one of these is enough.
+    split = split.where("n > 2 and low != high").dropDuplicates(["n", "content"]).select("key", "main")
     open_ = written(placed.join(split, "key").join(sets.drop("row"), "id"), "open_groups")
     a, b = open_.where("root != main").alias("s"), open_.alias("t")
     apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
