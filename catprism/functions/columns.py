@@ -6,7 +6,7 @@ through :func:`q`, which backtick-quotes the name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +56,11 @@ def type_name(dtype: T.DataType) -> str:
 def as_text(df: DataFrame, cols: Iterable[str]) -> list[Column]:
     """The listed columns cast to string, keeping their names (for ``unpivot``)."""
     return [q(c).cast("string").alias(c) for c in cols]
+
+
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, nulls written out.  Timestamps count in microseconds,
+    which their JSON text would cut to milliseconds."""
+    kinds = dict(df.dtypes)
+    values = [(F.unix_micros(q(c)) if kinds[c] == "timestamp" else q(c)).alias(c) for c in columns]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catprism.functions.columns import q
+from catprism.functions.columns import q, row_digest
 from catprism.functions.stats import dbl
 from catprism.operators.profile import missing_totals
 from catprism.functions.text import MISSING_MARKERS
@@ -124,10 +124,7 @@ def publication_lag(df: DataFrame, year: str, published: str, late_years: int =
 def repeated_keys(df: DataFrame, key: str, stamp: str) -> DataFrame:
     """Keys found in two or more rows: rows, distinct versions over all columns
     (nulls equal), and the least and greatest ``stamp``."""
-    others = [c for c in df.columns]
-    digest = F.sha2(F.to_json(F.struct(*[q(c) for c in others]),
-                              {"ignoreNullFields": "false"}), 256)
-    per_version = (df.groupBy(q(key).alias(key), digest.alias("_v"))
+    per_version = (df.groupBy(q(key).alias(key), row_digest(df, df.columns).alias("_v"))
                    .agg(F.count(F.lit(1)).alias("_n"), F.min(q(stamp)).alias("_lo"),
                         F.max(q(stamp)).alias("_hi")))
     return (per_version.groupBy(key)

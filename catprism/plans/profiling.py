@@ -94,7 +94,9 @@ def approx_distinct_labels(spark: SparkSession, base_dir: str, lg_k: int = 16) -
     """
     df = case_table(spark, base_dir)
     cols = string_columns(df)
-    row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(c) for c in cols])
+    # The sketches pass over empty strings, so a column that holds any has one value more.
+    row = df.agg(*[(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+                    + F.coalesce(F.max((F.col(c) == "").cast("bigint")), F.lit(0))).alias(c) for c in cols])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col(c).cast("bigint").alias("approx_distinct")) for c in cols])
     return row.select(F.inline(pairs))

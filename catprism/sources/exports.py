@@ -26,9 +26,11 @@ from catprism.functions.text import strip_ws
 # repeats once per run or doubled quote instead of once per character, so long
 # fields do not exhaust the stack of Java's backtracking matcher.  Giving back
 # part of a run could never help a match, so the fields found are unchanged.
-FIELD = r'(?:^|,)("(?:[^"]++|"")*"[^,]*|"(?:[^"]++|"")*$|[^,]*)'
-QUOTED = r'^"((?:[^"]++|"")*)"(.*)$'
-UNTERMINATED = r'^"((?:[^"]++|"")*)$'
+# Every field starts at a comma (one is put before the line), so no match is empty
+# and an empty first field does not swallow the second.
+FIELD = r'(?s),("(?:[^"]++|"")*"[^,]*|"(?:[^"]++|"")*\z|[^,]*)'
+QUOTED = r'(?s)^"((?:[^"]++|"")*)"(.*)\z'
+UNTERMINATED = r'(?s)^"((?:[^"]++|"")*)\z'
 BOM = "﻿"
 
 # Field texts that exports use for "no value" (exact, case-sensitive).
@@ -39,7 +41,7 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a line, as an array."""
-    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
 
 
 def unquote(tok: Column) -> Column:

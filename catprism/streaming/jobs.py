@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from catprism.functions.columns import q
+from catprism.functions.columns import q, row_digest
 from catprism.operators.profile import missing_totals
 from catprism.sources.exports import parse_lines
 from catprism.streaming.sinks import read_batches, read_latest, write_batches, write_versions
@@ -100,12 +100,6 @@ def missing_report_table(spark: SparkSession, table_dir: str) -> DataFrame:
                          .alias("pct_missing"))
 
 
-def row_digest(cols: Sequence[str]):
-    """SHA-256 of a row's values (nulls written out), the key under which the
-    dedupe state remembers a row without holding its long text."""
-    return F.sha2(F.to_json(F.struct(*[q(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
-
-
 def start_dedupe(stream: DataFrame, key: str, out_dir: str, checkpoint_dir: str,
                  trigger: dict) -> StreamingQuery:
     """Emit each distinct row once, however late a repeat arrives.
@@ -114,7 +108,7 @@ def start_dedupe(stream: DataFrame, key: str, out_dir: str, checkpoint_dir: str,
     log makes the appended output exactly-once across restarts.
     """
     cols = stream.columns
-    keyed = stream.withColumn("_digest", row_digest(cols))
+    keyed = stream.withColumn("_digest", row_digest(stream, cols))
     out = keyed.dropDuplicates([key, "_digest"]).drop("_digest")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
     return _run(writer, checkpoint_dir, trigger, "dedupe")
