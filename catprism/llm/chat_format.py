@@ -72,12 +72,14 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     leaves = nodes.join(jump.select(F.col("up").alias("at")).distinct(), "at", "left_anti")
     paths = leaves.select("at", F.col("at").alias("leaf"), F.lit(0).cast("long").alias("height"))
     roots = nodes.select("at").join(jump.select("at"), "at", "left_anti")
-    longest = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    for step in (1 << k for k in range(int(longest).bit_length())):
+    longest = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 1
+    steps = [1 << k for k in range((longest - 1).bit_length())]
+    for step in steps:
         # 'jump' leads 'step' replies up, and 'paths' holds all heights below 'step'.
         higher = paths.join(jump, "at").select(F.col("up").alias("at"), "leaf", (F.col("height") + step).alias("height"))
         paths = written(paths.unionByName(higher), "paths")
-        jump = written(jump.join(jump.select(F.col("at").alias("up"), F.col("up").alias("next")), "up").select("at", F.col("next").alias("up")), "jumps")
+        if step != steps[-1]:
+            jump = written(jump.join(jump.select(F.col("at").alias("up"), F.col("up").alias("next")), "up").select("at", F.col("next").alias("up")), "jumps")
     return paths.join(paths.join(roots, "at", "left_semi").select("leaf"), "leaf", "left_semi")
 
 
