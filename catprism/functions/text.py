@@ -33,17 +33,15 @@ def norm(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    # Precomposed letters of the Latin blocks and their base letter, derived from
+    # Precomposed letters of every script and their base letter, derived from
     # the Unicode canonical decomposition rather than written out by hand.
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
-        base = "".join(
-            d for d in unicodedata.normalize("NFD", ch) if not unicodedata.combining(d)
-        )
-        if base != ch and len(base) == 1:
-            src.append(ch)
-            dst.append(base)
+    for ch in map(chr, range(0x80, 0x30000)):
+        if unicodedata.decomposition(ch)[:1] not in ("", "<"):
+            base = [d for d in unicodedata.normalize("NFD", ch) if unicodedata.category(d)[0] != "M"]
+            if len(base) == 1:
+                src.append(ch)
+                dst.append(base[0])
     return "".join(src), "".join(dst)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from catprism.functions.columns import q
 from catprism.functions.stats import chi2_sf, dbl
-from catprism.operators.lookup import MAX_BROADCAST_ROWS, collect_bounded
+from catprism.sources.tables import kept
 
 _TOTAL_PAIR = -1
 
@@ -130,20 +130,13 @@ def chi_square_test(df: DataFrame, a: str, b: str, correction: bool = True) -> D
 def expected_counts(df: DataFrame, a: str, b: str) -> DataFrame:
     """Every (observed a label, observed b label) cell: observed and expected counts.
 
-    The ``a`` margin is collected (its size is checked) and spread over the ``b``
-    margin, which gives the dense ``r x k`` table the test is defined over.
+    The table is dense by definition: each label of one margin meets each of the other.
     """
-    cells = (df.where(q(a).isNotNull() & q(b).isNotNull())
-             .groupBy(q(a).alias(a), q(b).alias(b)).agg(F.count(F.lit(1)).alias("observed")))
-    cells = cells.persist()
-    rows = collect_bounded(cells.groupBy(a).agg(F.sum("observed").alias("_R")), MAX_BROADCAST_ROWS)
-    if rows is None:
-        raise ValueError(f"{a!r} has too many labels for a dense table of expected counts")
-    total = sum(r["_R"] for r in rows)
-    margin = F.array(*[F.struct(F.lit(r[a]).alias("_a"), F.lit(r["_R"]).alias("_R")) for r in rows])
-    cols = cells.groupBy(b).agg(F.sum("observed").alias("_C"))
-    grid = cols.select(q(b), "_C", F.explode(margin).alias("_m")).select(
-        F.col("_m._a").alias(a), q(b), F.col("_m._R").alias("_R"), "_C")
+    cells = kept(df.where(q(a).isNotNull() & q(b).isNotNull())
+                 .groupBy(q(a).alias(a), q(b).alias(b)).agg(F.count(F.lit(1)).alias("observed")), "cells")
+    total = cells.agg(F.sum("observed")).first()[0] or 0
+    grid = (cells.groupBy(a).agg(F.sum("observed").alias("_R"))
+            .crossJoin(cells.groupBy(b).agg(F.sum("observed").alias("_C"))))
     return (grid.join(cells, [a, b], "left")
             .select(a, b, F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"),
                     (dbl("_R") * dbl("_C") / F.lit(float(total))).alias("expected")))

@@ -2,7 +2,7 @@
 
 Every operator returns a new DataFrame with the input's column order.  Values
 derived from the whole column (a mode, a frequency threshold) are computed by
-an aggregate whose result is small and proven so before it is attached.
+an aggregate and joined back to the rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from catprism.functions.columns import q, string_columns
 from catprism.functions.text import MISSING_MARKERS, SIN_INFORMACION, norm, spelling_key
-from catprism.operators.lookup import MAX_BROADCAST_ROWS, collect_bounded, join_small, lookup
+from catprism.operators.lookup import looked_up, mapping_table
+from catprism.sources.tables import kept
 
 
 def _replace(df: DataFrame, col: str, expr: Column) -> DataFrame:
@@ -59,17 +60,21 @@ def normalize_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _replace_many(df, {c: norm(q(c)) for c in cols})
 
 
-def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Whole-value replacement; values without an entry are kept."""
-    return _replace(df, col, F.coalesce(lookup(q(col), mapping), q(col)))
+def _replace_found(df: DataFrame, col: str, rules: Mapping[str, str] | DataFrame, expr: Column) -> DataFrame:
+    # ``expr`` sees what the rules hold for the cell as ``_found``.
+    table = rules if isinstance(rules, DataFrame) else mapping_table(df.sparkSession, rules)
+    return looked_up(df, col, table, "_found").select(*[expr.alias(c) if c == col else q(c) for c in df.columns])
 
 
-def recode(df: DataFrame, col: str, mapping: Mapping[str, str],
+def replace_values(df: DataFrame, col: str, rules: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Whole-value replacement by a dictionary or a table of (old, new); values without an entry are kept."""
+    return _replace_found(df, col, rules, F.coalesce("_found", q(col)))
+
+
+def recode(df: DataFrame, col: str, rules: Mapping[str, str] | DataFrame,
            default: str | None = None) -> DataFrame:
     """Exact, case-sensitive lookup; unmapped values and nulls become ``default``."""
-    hit = lookup(q(col), mapping)
-    expr = hit if default is None else F.coalesce(hit, F.lit(default))
-    return _replace(df, col, expr)
+    return _replace_found(df, col, rules, F.coalesce("_found", F.lit(default).cast("string")))
 
 
 def impute_mode(df: DataFrame, col: str,
@@ -90,26 +95,14 @@ def impute_mode(df: DataFrame, col: str,
 
 
 def lump_rare(df: DataFrame, col: str, min_count: int | None = 50,
-              min_share: float | None = None, other: str = "Otros",
-              max_labels: int = MAX_BROADCAST_ROWS) -> DataFrame:
+              min_share: float | None = None, other: str = "Otros") -> DataFrame:
     """Labels seen strictly fewer than ``min_count`` times (or below ``min_share`` of
     non-null rows) become ``other``; nulls stay null."""
-    counts = (df.where(q(col).isNotNull()).groupBy(q(col).alias("_label"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    if min_share is not None:
-        total = df.where(q(col).isNotNull()).count()
-        threshold = min_share * total
-    else:
-        threshold = min_count
-    rare = counts.where(F.col("_n") < F.lit(threshold)).select("_label")
-    rows = collect_bounded(rare, max_labels)
-    if rows is not None:
-        expr = F.when(q(col).isin([r["_label"] for r in rows]), F.lit(other)).otherwise(q(col))
-        return _replace(df, col, expr)
-    flagged = rare.withColumn("_rare", F.lit(True))
-    joined = join_small(df, flagged, df[col] == flagged["_label"], "left")
-    out = F.when(F.col("_rare").isNotNull(), F.lit(other)).otherwise(q(col))
-    return joined.select(*[out.alias(c) if c == col else q(c) for c in df.columns])
+    present = df.where(q(col).isNotNull())
+    threshold = min_count if min_share is None else min_share * present.count()
+    rare = (present.groupBy(q(col).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") < F.lit(threshold)).select("label", F.lit(other).alias("value")))
+    return replace_values(df, col, kept(rare, "rare_labels"))
 
 
 def as_category(df: DataFrame, cols: Sequence[str], null_label: str = "nan") -> DataFrame:
@@ -153,26 +146,14 @@ def spelling_rewrites(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spelling_variants(df, cols).where(F.col("value") != F.col("canonical"))
 
 
-def unify_spellings(df: DataFrame, cols: Sequence[str],
-                    max_entries: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def unify_spellings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rewrite each label to the most frequent spelling of its variant set."""
-    rewrites = spelling_rewrites(df, cols)
-    rows = collect_bounded(rewrites, max_entries)
-    if rows is not None:
-        per_col: dict[str, dict] = {}
-        for r in rows:
-            per_col.setdefault(r["column_name"], {})[r["value"]] = r["canonical"]
-        return _replace_many(df, {c: F.coalesce(lookup(q(c), m), q(c)) for c, m in per_col.items()})
-    # Many rewrites: one join per column against its slice of the rewrite table,
-    # which holds each label at most once, so no row is repeated.
-    names = df.columns
-    out = df
-    for i, c in enumerate(cols):
-        r = rewrites.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v{i}"), F.col("canonical").alias(f"_r{i}"))
-        out = (out.join(r, q(c) == F.col(f"_v{i}"), "left")
-               .withColumn(c, F.coalesce(F.col(f"_r{i}"), q(c))).drop(f"_v{i}", f"_r{i}"))
-    return out.select(*[q(c) for c in names])
+    rewrites = kept(spelling_rewrites(df, cols), "spelling_rewrites")
+    affected = {r["column_name"] for r in rewrites.select("column_name").distinct().collect()}
+    for c in cols:
+        if c in affected:
+            df = replace_values(df, c, rewrites.where(F.col("column_name") == c).select("value", "canonical"))
+    return df
 
 
 def spelling_change_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

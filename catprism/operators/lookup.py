@@ -1,65 +1,37 @@
-"""Attaching small, derived tables (totals, dictionaries, vocabularies) to rows.
+"""Attaching values of a side table (dictionary, vocabulary, totals) to rows.
 
-A side table is broadcast only after a bounded collect has proved its size; a
-larger one falls back to an ordinary shuffle join, where adaptive execution
-splits a skewed key on the big side.
+Every lookup is one join. Spark ships a side table to all tasks when it knows that
+the table is small, and else shuffles both sides. So a side table that is computed
+from many rows should be written first (``catprism.sources.tables.kept``), which
+tells Spark its real size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side table may hold and still be shipped to every task.
-MAX_BROADCAST_ROWS = 100_000
+from catprism.functions.columns import q
 
 
-def collect_bounded(df: DataFrame, max_rows: int):
-    """The rows of ``df`` when there are at most ``max_rows`` of them, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
+def mapping_table(spark, mapping: Mapping[str, str]) -> DataFrame:
+    """``(key, value)`` rows of a dictionary that is written out in code, so it is small."""
+    return F.broadcast(spark.createDataFrame(list(mapping.items()), "key string, value string"))
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it when its size is proven small."""
-    rows = collect_bounded(small, max_rows)
-    if rows is None:
-        return big.join(small, on, how)
-    local = big.sparkSession.createDataFrame(rows, small.schema)
-    return big.join(F.broadcast(local), on, how)
+def looked_up(df: DataFrame, col: str, table: DataFrame, name: str) -> DataFrame:
+    """``df`` with one more column ``name``: what ``table`` holds for the value of ``col``.
+
+    The first column of ``table`` is the key, each key once, and the second the value.
+    A null key matches a null cell; cells without an entry get null.
+    """
+    key, value = table.columns[:2]
+    side = table.select(q(key).alias(f"{name}_key"), q(value).alias(name))
+    return df.join(side, q(col).eqNullSafe(F.col(f"{name}_key")), "left").drop(f"{name}_key")
 
 
 def map_literal(mapping: Mapping) -> Column:
     """A literal map column; Catalyst folds it into one constant."""
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    parts = []
-    for k, v in mapping.items():
-        parts.extend([F.lit(k), F.lit(v)])
-    return F.create_map(*parts)
-
-
-def lookup(c: Column, mapping: Mapping) -> Column:
-    """Exact dictionary lookup; unmapped values and null give null."""
-    if not mapping:
-        return F.lit(None).cast("string")
-    return F.try_element_at(map_literal(mapping), c)
-
-
-def rules_dict(rules: DataFrame, column_name: str,
-               key: str = "raw_label", value: str = "group_label",
-               max_rows: int = MAX_BROADCAST_ROWS) -> dict:
-    """A recode dictionary for one column from a rules table."""
-    sel = rules.where(F.col("column_name") == column_name).select(key, value)
-    rows = collect_bounded(sel, max_rows)
-    if rows is None:
-        raise ValueError(f"more than {max_rows} recode rules for {column_name!r}")
-    return {r[0]: r[1] for r in rows}
-
-
-def first_value(df: DataFrame, cols: Sequence[str] | None = None):
-    """The single row of a one-row aggregate, as a Row."""
-    return (df.select(*cols) if cols else df).first()
+    return F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])

@@ -2,10 +2,7 @@
 
 Training is one grouped count of ``(class, feature, value)`` over the training
 rows (partial aggregation makes a dominant class no more costly than any
-other).  The learned table holds one log-likelihood per class for every
-``(feature, value)``; when it is proven small it becomes literal maps, and each
-row is scored by summing per-class arrays: no join and no shuffle, so scoring
-runs at scan speed on any number of rows.
+other).  Rows are scored by joining their distinct feature vectors to these counts.
 
 Nulls are a value of their own.  Laplace smoothing ``alpha`` gives values unseen
 in a class (or unseen in training) a small probability instead of zero.
@@ -17,136 +14,79 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catprism.functions.columns import q
-from catprism.operators.lookup import MAX_BROADCAST_ROWS, collect_bounded, map_literal
+from catprism.sources.tables import kept
 
 NULL_VALUE = "\u0000null"
 
-# Classes a model may learn: each row carries one score per class.
-MAX_CLASSES = 10_000
-
 
 @dataclass
 class NaiveBayesModel:
-    classes: list[str]
-    features: list[str]
-    log_prior: list[float]
-    tables: dict[str, dict[str, list[float]]]
-    unseen: dict[str, list[float]]
-
-    def _scores(self) -> Column:
-        total = F.array(*[F.lit(v) for v in self.log_prior])
-        for f in self.features:
-            value = F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE))
-            default = F.array(*[F.lit(v) for v in self.unseen[f]])
-            looked = F.coalesce(F.try_element_at(map_literal(
-                {k: v for k, v in self.tables[f].items()}), value), default) \
-                if self.tables[f] else default
-            total = F.zip_with(total, looked, lambda a, b: a + b)
-        return total
-
-    def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``keep`` columns, ``predicted`` (the most probable class, ties to the first
-        in class order) and ``confidence`` (its posterior probability)."""
-        scores = self._scores()
-        best = F.array_max(F.col("_s"))
-        idx = F.array_position(F.col("_s"), best)
-        labels = F.array(*[F.lit(c) for c in self.classes])
-        norm = F.aggregate(F.transform(F.col("_s"), lambda s: F.exp(s - best)), F.lit(0.0),
-                           lambda acc, x: acc + x)
-        return (df.select(*[q(c) for c in keep], scores.alias("_s"))
-                .select(*[q(c) for c in keep], F.element_at(labels, idx.cast("int")).alias("predicted"),
-                        (F.lit(1.0) / norm).alias("confidence")))
-
+    """Counts of ``(_feature, _value, _y)`` in a table, and what a row without any known value scores.
 
-@dataclass
-class JoinedNaiveBayesModel:
-    """The same classifier when its value table is too large to ship to tasks: the
-    table stays a DataFrame and rows are scored by joins.
-
-    Each distinct feature vector is scored once, as the per-class base
-    ``log prior + sum of log(alpha / denominator)`` plus ``log(n + alpha) -
-    log(alpha)`` for each of its values seen with the class, which equals the sum
-    of smoothed log-likelihoods.  Predictions join back to the rows on the vector;
-    adaptive execution splits a vector shared by very many rows.
+    ``base`` has one row per class: its log prior plus the sum of
+    ``log(alpha / denominator)`` over the features. A value seen n times with a class adds
+    ``log(n + alpha) - log(alpha)`` to that class, which gives the smoothed likelihood sum.
     """
-    classes: list[str]
     features: list[str]
-    class_counts: dict[str, int]
     cells: DataFrame
+    base: DataFrame
     alpha: float
 
     def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``keep`` columns, ``predicted`` and ``confidence``, as ``NaiveBayesModel.predict``."""
-        spark = df.sparkSession
-        feats, alpha = self.features, self.alpha
-        n = sum(self.class_counts.values())
-        vocab = (self.cells.select("_feature", "_value").distinct().groupBy("_feature")
-                 .agg((F.count(F.lit(1)) + 1).alias("_vocab")))
-        names = spark.createDataFrame([(f,) for f in feats], "_feature string")
-        vocab = (names.join(vocab, "_feature", "left")
-                 .select("_feature", F.coalesce("_vocab", F.lit(1)).alias("_vocab")).collect())
-        # One row per class: the classes and features are few and known here.
-        base = F.array(*[F.struct(F.lit(c).alias("_y"), F.lit(math.log(self.class_counts[c] / n) + sum(
-            math.log(alpha / (self.class_counts[c] + alpha * r["_vocab"])) for r in vocab)).alias("_base"))
-            for c in self.classes])
-        vec = F.struct(*[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(f) for f in feats])
+        """``keep`` columns, ``predicted`` (the most probable class, ties to the first
+        in order) and ``confidence`` (its posterior probability).
+
+        Each distinct feature vector is scored once, and only for classes that share a
+        value with it. All other classes score their base, so of these only the best one
+        and the sum of their probabilities matter; both are the same for all rows.
+        """
+        top = self.base.agg(F.max("_base").alias("m")).first()["m"]
+        rest = self.base.agg(F.sum(F.exp(F.col("_base") - F.lit(top))).alias("mass"),
+                             F.min_by("_y", F.struct(-F.col("_base"), F.col("_y"))).alias("best")).first()
+        vec = F.struct(*[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(f) for f in self.features])
         rows = df.select(*[q(c) for c in keep], vec.alias("_k"))
         vectors = rows.select("_k").distinct()
-        seen = (vectors.select("_k", F.explode(F.array(*[
-                    F.struct(F.lit(f).alias("_feature"), F.col("_k")[f].alias("_value"))
-                    for f in feats])).alias("_fv"))
-                .select("_k", "_fv._feature", "_fv._value")
+        values = F.explode(F.array(*[F.struct(F.lit(f).alias("_feature"), F.col("_k")[f].alias("_value"))
+                                     for f in self.features]))
+        gain = F.log(F.col("_n") + F.lit(self.alpha)) - F.lit(math.log(self.alpha))
+        seen = (vectors.select("_k", values.alias("_fv")).select("_k", "_fv.*")
                 .join(self.cells, ["_feature", "_value"])
-                .groupBy("_k", "_y")
-                .agg(F.sum(F.log(F.col("_n") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("_seen")))
-        scored = (vectors.select("_k", F.explode(base).alias("_c")).select("_k", "_c._y", "_c._base")
-                  .join(seen, ["_k", "_y"], "left")
-                  .withColumn("_s", F.col("_base") + F.coalesce("_seen", F.lit(0.0))))
-        top = F.max("_s").over(Window.partitionBy("_k"))
-        best = (scored.withColumn("_top", top)
-                .groupBy("_k")
-                .agg(F.min_by("_y", F.struct(-F.col("_s"), F.col("_y"))).alias("predicted"),
-                     (F.lit(1.0) / F.sum(F.exp(F.col("_s") - F.col("_top")))).alias("confidence")))
-        return rows.join(best, "_k").select(*[q(c) for c in keep], "predicted", "confidence")
-
-
-def fit_naive_bayes(train: DataFrame, label: str, features: Sequence[str], alpha: float = 1.0,
-                    max_entries: int = MAX_BROADCAST_ROWS,
-                    max_classes: int = MAX_CLASSES) -> NaiveBayesModel | JoinedNaiveBayesModel:
-    """Learn class priors and per-feature value likelihoods from ``train``; the
-    value table is shipped to tasks when it has at most ``max_entries`` rows and
-    joined otherwise."""
+                .groupBy("_k", "_y").agg(F.sum(gain).alias("_seen"))
+                .join(self.base, "_y").withColumn("_s", F.col("_base") + F.col("_seen")))
+        best = seen.groupBy("_k").agg(
+            F.min(F.struct((-F.col("_s")).alias("s"), F.col("_y").alias("y"))).alias("_best"),
+            F.collect_list(F.struct("_s", "_base")).alias("_all"))  # one entry per class
+        unseen = F.struct(F.lit(-top).alias("s"), F.lit(rest["best"]).alias("y"))
+        first = F.least(F.coalesce("_best", unseen), unseen)
+        # The mass of all classes at their base, with the seen ones moved to their score.
+        moved = F.aggregate(F.coalesce("_all", F.array().cast("array<struct<_s:double,_base:double>>")), F.lit(0.0),
+                            lambda total, x: total + F.exp(x["_s"] + F.col("_first.s")) - F.exp(x["_base"] + F.col("_first.s")))
+        scored = (vectors.join(best, "_k", "left").withColumn("_first", first)
+                  .select("_k", F.col("_first.y").alias("predicted"),
+                          (F.lit(1.0) / (F.lit(rest["mass"]) * F.exp(F.lit(top) + F.col("_first.s")) + moved)).alias("confidence")))
+        return rows.join(scored, "_k").select(*[q(c) for c in keep], "predicted", "confidence")
+
+
+def fit_naive_bayes(train: DataFrame, label: str, features: Sequence[str], alpha: float = 1.0) -> NaiveBayesModel:
+    """Learn class priors and per-feature value counts from the rows of ``train`` that have a label."""
     feats = list(features)
-    per_class = collect_bounded(train.groupBy(q(label)).count(), max_classes)
-    if per_class is None:
-        raise ValueError(f"more than {max_classes} classes to learn")
-    class_counts = {r[0]: r[1] for r in per_class if r[0] is not None}
-    classes = sorted(class_counts)
-    n = sum(class_counts.values())
     long = (train.where(q(label).isNotNull())
             .select(q(label).alias("_y"),
                     *[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(f) for f in feats])
             .unpivot(["_y"], feats, "_feature", "_value"))
-    cells = long.groupBy("_feature", "_value", "_y").agg(F.count(F.lit(1)).alias("_n"))
-    rows = collect_bounded(cells, max_entries)
-    if rows is None:
-        return JoinedNaiveBayesModel(classes, feats, class_counts, cells, alpha)
-    seen: dict[str, dict[str, dict[str, int]]] = {f: {} for f in feats}
-    for r in rows:
-        seen[r["_feature"]].setdefault(r["_value"], {})[r["_y"]] = r["_n"]
-    tables, unseen = {}, {}
-    for f in feats:
-        vocab = len(seen[f]) + 1
-        denom = {c: class_counts[c] + alpha * vocab for c in classes}
-        tables[f] = {v: [math.log((per.get(c, 0) + alpha) / denom[c]) for c in classes]
-                     for v, per in seen[f].items()}
-        unseen[f] = [math.log(alpha / denom[c]) for c in classes]
-    log_prior = [math.log(class_counts[c] / n) for c in classes]
-    return NaiveBayesModel(classes, feats, log_prior, tables, unseen)
+    cells = kept(long.groupBy("_feature", "_value", "_y").agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    # Every row has one value for each feature, so any one of them gives the class totals.
+    classes = cells.where(F.col("_feature") == feats[0]).groupBy("_y").agg(F.sum("_n").alias("_rows"))
+    total = classes.agg(F.sum("_rows")).first()[0] or 0
+    vocab = cells.select("_feature", "_value").distinct().groupBy("_feature").agg((F.count(F.lit(1)) + 1).alias("_vocab")).collect()
+    base = F.log(F.col("_rows") / F.lit(total))
+    for r in vocab:  # one row per feature
+        base = base + F.log(F.lit(alpha) / (F.col("_rows") + F.lit(alpha * r["_vocab"])))
+    return NaiveBayesModel(feats, cells, kept(classes.select("_y", base.alias("_base")), "classes"), alpha)
 
 
 def expanding_window_accuracy(df: DataFrame, label: str, features: Sequence[str], period: str,

@@ -26,6 +26,9 @@ INTEGER_COLUMNS = ("case_id", "event_year", "legal_age", "natural_age",
 KEY = "case_id"
 PUBLISHED = "published_at"
 
+MONTHS = ("enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto",
+          "septiembre", "octubre", "noviembre", "diciembre")
+
 # Free text, left out of label statistics.
 FREE_TEXT = ("injury_diagnosis",)
 

@@ -7,23 +7,54 @@ dropped or encoded) so that the steps compose into the cleaning chain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catprism.operators import cleaning, encoding
-from catprism.operators.lookup import rules_dict
+from catprism.functions.text import spelling_key
+from catprism.operators import cleaning, counts, encoding, profile
 from catprism.plans import cases as C
 from catprism.plans.profiling import case_table, categorical_columns
-from catprism.sources.tables import read_table
+from catprism.sources.tables import kept, read_table
 
 
 def recode_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, C.RECODE_RULES)
 
 
+def rules_of(rules: DataFrame, column: str) -> DataFrame:
+    """(raw label, group) of the rules for one column; a label that is listed twice takes the smaller group."""
+    own = rules.where(F.col("column_name") == column)
+    return own.groupBy("raw_label").agg(F.min("group_label").alias("group_label"))
+
+
 def drop_redundant_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The case table without legal age, life stage and both geographic codes."""
     return cleaning.drop_columns(case_table(spark, base_dir), C.REDUNDANT_COLUMNS)
 
 
+def drop_constant_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The case table without the columns that hold a single value."""
+    return profile.drop_constant_columns(case_table(spark, base_dir))
+
+
+def recode_rule_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circumstance and marital-status labels that no recode rule lists, so that recoding loses them.
+
+    The suggested group is that of the rules whose label differs only in case, edge space
+    or accents, if they agree on one.
+    """
+    columns = [C.CIRCUMSTANCE, C.MARITAL_STATUS]
+    rules = recode_rules(spark, base_dir).where(F.col("column_name").isin(columns)).withColumnRenamed("raw_label", "value")
+    labels = counts.label_counts(case_table(spark, base_dir), columns).where(F.col("value").isNotNull())
+    labels = kept(labels, "label_counts")
+    totals = labels.groupBy("column_name").agg(F.sum("n").alias("_total"))
+    near = rules.groupBy("column_name", spelling_key(F.col("value")).alias("_key")).agg(
+        F.when(F.min("group_label") == F.max("group_label"), F.min("group_label")).alias("suggested_group"))
+    return (labels.join(rules, ["column_name", "value"], "left_anti")
+            .join(totals, "column_name").withColumn("_key", spelling_key(F.col("value")))
+            .join(near, ["column_name", "_key"], "left")
+            .select("column_name", "value", "n", (F.col("n") / F.col("_total")).alias("share"), "suggested_group"))
+
+
 def dedupe_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct case row once (all columns compared, nulls equal)."""
     return cleaning.drop_duplicate_rows(case_table(spark, base_dir))
@@ -41,7 +72,7 @@ def drop_sentinel_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_scene_of(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Strip and lower-case the scene, then merge its known misspellings."""
-    mapping = rules_dict(rules, C.SCENE)
+    mapping = rules_of(rules, C.SCENE)
     return cleaning.replace_values(cleaning.normalize_text(df, [C.SCENE]), C.SCENE, mapping)
 
 
@@ -52,7 +83,7 @@ def normalize_scene(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recode_marital_status_of(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Marital status collapsed by the rules; unlisted labels and nulls become null."""
-    return cleaning.recode(df, C.MARITAL_STATUS, rules_dict(rules, C.MARITAL_STATUS), None)
+    return cleaning.recode(df, C.MARITAL_STATUS, rules_of(rules, C.MARITAL_STATUS), None)
 
 
 def recode_marital_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +92,7 @@ def recode_marital_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recode_circumstance_of(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Circumstance collapsed into its groups; unlisted labels and nulls become 'Otros'."""
-    return cleaning.recode(df, C.CIRCUMSTANCE, rules_dict(rules, C.CIRCUMSTANCE), C.OTHER_GROUP)
+    return cleaning.recode(df, C.CIRCUMSTANCE, rules_of(rules, C.CIRCUMSTANCE), C.OTHER_GROUP)
 
 
 def recode_circumstance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,26 +2,27 @@
 
 ``preprocess`` keeps the order of the cleaning steps, because it changes the
 answer: the group-membership mode is taken before the date filters, one-hot
-levels and country counts after them.  The deduplicated table is checkpointed
-into the shared folder once, so the later steps, which each aggregate their own
+levels and country counts after them.  The deduplicated table is written
+to the shared folder once, so the later steps, which each aggregate their own
 input, do not repeat the deduplication shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catprism.functions.columns import integer_columns, numeric_columns, string_columns
 from catprism.operators import association, cleaning, counts, distributions, encoding, profile, scoring
-from catprism.operators.lookup import rules_dict
 from catprism.operators.mca import fit as fit_mca
 from catprism.plans import cases as C
-from catprism.plans.cleaning import normalize_scene_of, recode_rules
+from catprism.plans.cleaning import normalize_scene_of, recode_circumstance_of, recode_marital_status_of, recode_rules
 from catprism.plans.profiling import case_table
-from catprism.sources.csv import write_csv
-from catprism.sources.tables import job_dir
+from catprism.sources.csv import read_typed_csv, write_csv
+from catprism.sources.tables import job_dir, kept
 
 
 def explore(df: DataFrame) -> dict[str, DataFrame]:
@@ -53,18 +54,28 @@ def preprocess(df: DataFrame, rules: DataFrame) -> tuple[DataFrame, dict[str, Da
     diagnostics["value_counts_after_drop"] = counts.value_counts(
         out, string_columns(out, exclude=C.FREE_TEXT))
     out = normalize_scene_of(out, rules)
-    out = cleaning.drop_duplicate_rows(out).checkpoint(eager=True)
+    out = kept(cleaning.drop_duplicate_rows(out), "distinct_cases")
     out = cleaning.impute_mode(out, C.GROUP_MEMBERSHIP)
     out = cleaning.drop_null_rows(out, C.DATE_COLUMNS)
     out = cleaning.drop_sentinel_rows(out, C.DATE_COLUMNS)
     out = encoding.one_hot(out, C.ADULT_GROUP, C.ONE_HOT_PREFIXES[C.ADULT_GROUP])
-    marital = rules_dict(rules, C.MARITAL_STATUS)
-    if C.MARITAL_STATUS in out.columns:
-        out = cleaning.recode(out, C.MARITAL_STATUS, marital, None)
-        out = encoding.one_hot(out, C.MARITAL_STATUS, C.ONE_HOT_PREFIXES[C.MARITAL_STATUS])
+    out = recode_marital_status_of(out, rules)
+    out = encoding.one_hot(out, C.MARITAL_STATUS, C.ONE_HOT_PREFIXES[C.MARITAL_STATUS])
     out = cleaning.lump_rare(out, C.BIRTH_COUNTRY, C.RARE_COUNTRY_MIN_ROWS, other=C.OTHER_GROUP)
-    out = cleaning.recode(out, C.CIRCUMSTANCE, rules_dict(rules, C.CIRCUMSTANCE), C.OTHER_GROUP)
-    return out, diagnostics
+    out = recode_circumstance_of(out, rules)
+    # Missing values of the projected columns are a category of their own from here on.
+    return cleaning.as_category(out, list(C.KEY_COLUMNS), "nan"), diagnostics
+
+
+def prepared_diagnostics(prepared: DataFrame) -> dict[str, DataFrame]:
+    """What the prepared table says about its columns: associations, rankings and the projection."""
+    texts = string_columns(prepared, exclude=C.FREE_TEXT)
+    return {
+        "cramers_v_matrix": association.cramers_v_matrix(prepared, texts),
+        "feature_ranking": scoring.rank_features(prepared, exclude=[C.KEY, C.PUBLISHED]),
+        "one_hot_target_scores": one_hot_target_scores(prepared),
+        "case_projection": fit_mca(prepared, list(C.KEY_COLUMNS), 2).transform(prepared, keep=[C.KEY]),
+    }
 
 
 def prepared_cases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,9 +87,13 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def explore_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run every section of the exploratory report; one row per section with its size."""
-    report = explore(case_table(spark, base_dir))
-    return _summary(spark, [(name, frame.count()) for name, frame in report.items()])
+    """The exploratory report as one table: the section, and each of its lines as a JSON object.
+
+    Sections and their columns are those of ``explore``; a line names its columns, nulls included.
+    """
+    lines = [frame.select(F.lit(name).alias("section"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+             for name, frame in explore(case_table(spark, base_dir)).items()]
+    return reduce(DataFrame.unionByName, lines)
 
 
 def preprocess_cases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,6 +114,14 @@ def write_cases_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(n,)], "rows_written bigint")
 
 
+def read_cases_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the case table as header CSV files and load it from there, missing-value tokens as null."""
+    cases = case_table(spark, base_dir)
+    path = f"{job_dir(spark, 'read_cases_csv')}/cases_csv"
+    write_csv(cases, path)
+    return read_typed_csv(spark, path, cases.schema)
+
+
 def run_pipeline(spark: SparkSession, cases: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:
     """Explore, clean and save: report sections as Parquet tables and the prepared
     table as a header CSV folder under ``out_dir``; returns one row per output."""
@@ -107,7 +130,8 @@ def run_pipeline(spark: SparkSession, cases: DataFrame, rules: DataFrame, out_di
         frame.write.mode("overwrite").parquet(f"{out_dir}/report/{name}")
         rows.append((f"report/{name}", spark.read.parquet(f"{out_dir}/report/{name}").count()))
     prepared, diagnostics = preprocess(cases, rules)
-    for name, frame in diagnostics.items():
+    prepared = kept(prepared, "prepared_cases")
+    for name, frame in (diagnostics | prepared_diagnostics(prepared)).items():
         frame.write.mode("overwrite").parquet(f"{out_dir}/diagnostics/{name}")
     rows.append(("prepared_csv", write_table_csv(prepared, f"{out_dir}/prepared_csv")))
     return _summary(spark, rows)
@@ -130,7 +154,7 @@ def one_hot_targets(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)]
 
 
-def chi2_scores_one_hot_targets(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def one_hot_target_scores(prepared: DataFrame, k: int = 10) -> DataFrame:
     """Score the prepared table's columns against each of its one-hot indicators.
 
     Text columns are label-encoded, indicators count as 0/1 and numeric columns
@@ -139,7 +163,6 @@ def chi2_scores_one_hot_targets(spark: SparkSession, base_dir: str, k: int = 10)
     """
     from pyspark.sql import Window
 
-    prepared = prepared_cases(spark, base_dir)
     targets = one_hot_targets(prepared)
     texts = string_columns(prepared)
     nums = integer_columns(prepared, exclude=[C.KEY])
@@ -159,6 +182,11 @@ def chi2_scores_one_hot_targets(spark: SparkSession, base_dir: str, k: int = 10)
             .where(F.col("rank") <= k))
 
 
+def chi2_scores_one_hot_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten columns that say most about each one-hot indicator of the prepared table."""
+    return one_hot_target_scores(prepared_cases(spark, base_dir))
+
+
 def prepared_cramers_v_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cramér's V for every ordered pair of the prepared table's informative text
     columns (free text aside): the associations that remain once scenes are

@@ -47,6 +47,12 @@ def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.numeric_describe(df, integer_columns(df))
 
 
+def describe_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text and numeric case columns summarized in one table."""
+    df = case_table(spark, base_dir)
+    return profile.describe(df, string_columns(df), integer_columns(df))
+
+
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked counts of every label of every categorical column."""
     df = case_table(spark, base_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catprism.functions.stats import dbl
+from catprism.functions.text import norm
 from catprism.operators import distributions, reports, scoring
 from catprism.plans import cases as C
 from catprism.plans.cleaning import recode_circumstance_of, recode_rules
@@ -80,18 +81,12 @@ def repeated_case_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def geo_code_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Case rows whose codes or place names disagree with the municipality table.
-
-    The municipality table is a fixed dimension (about a thousand rows); it is
-    broadcast only after a bounded collect proves its size.
-    """
-    from catprism.operators.lookup import join_small
-
+    """Case rows whose codes or place names disagree with the municipality table."""
     cases = case_table(spark, base_dir)
     towns = read_table(spark, base_dir, C.MUNICIPALITIES).select(
         "municipality_code", F.lit(True).alias("_known"), F.col("department_code").alias("_dept"),
         F.col("municipality").alias("_town"), F.col("department").alias("_dname"))
-    joined = join_small(cases, towns, ["municipality_code"], "left")
+    joined = cases.join(towns, "municipality_code", "left")
     reason = (F.when(F.col("municipality_code").isNull(), F.lit("missing_code"))
               .when(F.col("_known").isNull(), F.lit("unknown_code"))
               .when(~F.col("department_code").eqNullSafe(F.col("_dept")), F.lit("department_mismatch"))
@@ -138,3 +133,42 @@ def department_hierarchy_entropy(spark: SparkSession, base_dir: str) -> DataFram
     """Entropy of municipality within each department: how spread each
     department's cases are over its municipalities, ranked from most spread."""
     return scoring.entropy_within(case_table(spark, base_dir), "department", "municipality")
+
+
+def homicide_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Homicides per 100,000 residents for every municipality and year, ranked within the year.
+
+    Municipalities without a case in a year have a rate of 0. The population is the
+    same for all years; the rate is null where it is null or 0.
+    """
+    cases = case_table(spark, base_dir).where("event_year is not null")
+    found = cases.groupBy("municipality_code", "event_year").agg(F.count_distinct(C.KEY).alias("_found"))
+    towns = read_table(spark, base_dir, C.MUNICIPALITIES).select("municipality_code", "municipality", "department", "population")
+    grid = towns.crossJoin(cases.select("event_year").distinct())  # every town has a row for every year
+    rate = F.when(F.col("population") != 0, F.lit(100000.0) * F.col("cases") / F.col("population"))
+    order = Window.partitionBy("event_year").orderBy(F.desc_nulls_last("rate"), "municipality_code")
+    return (grid.join(found, ["municipality_code", "event_year"], "left")
+            .withColumn("cases", F.coalesce("_found", F.lit(0)).cast("bigint"))
+            .withColumn("rate", rate).withColumn("rank", F.row_number().over(order).cast("bigint"))
+            .select("municipality_code", "event_year", "municipality", "department", "cases", "population", "rate", "rank"))
+
+
+def monthly_deviations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each department's monthly cases are from its twelve months before, in standard deviations.
+
+    Every department has a row for every month between the first and the last of the
+    table. The first twelve months have nothing to compare with.
+    """
+    number = F.array_position(F.array(*map(F.lit, C.MONTHS)), norm(F.col("event_month")))
+    cases = (case_table(spark, base_dir).where(F.col("department").isNotNull() & F.col("event_year").isNotNull() & (number > 0))
+             .select("department", F.make_date(F.col("event_year").cast("int"), number.cast("int"), F.lit(1)).alias("month_start"), C.KEY))
+    found = cases.groupBy("department", "month_start").agg(F.count_distinct(C.KEY).alias("_found"))
+    months = cases.agg(F.min("month_start").alias("a"), F.max("month_start").alias("b")).select(
+        F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month_start"))
+    year = Window.partitionBy("department").orderBy("month_start").rowsBetween(-12, -1)
+    full, varied = F.count("cases").over(year) == 12, F.min("cases").over(year) != F.max("cases").over(year)
+    return (cases.select("department").distinct().crossJoin(months)  # months without a case count, too
+            .join(found, ["department", "month_start"], "left")
+            .select("department", "month_start", F.coalesce("_found", F.lit(0)).cast("bigint").alias("cases"))
+            .withColumn("expected", F.when(full, F.avg("cases").over(year)))
+            .withColumn("deviation", F.when(full & varied, (F.col("cases") - F.col("expected")) / F.stddev_samp("cases").over(year))))

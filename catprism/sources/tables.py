@@ -43,6 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table to the shared folder and reads it back.
+
+    Later steps start from the files: they read only the columns they need, Spark knows
+    the table's size when it plans a join, and a lost executor costs only its own tasks.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/catprism/{name}/{uuid.uuid4().hex}"

@@ -102,25 +102,30 @@ def test_one_hot_appends_sorted_observed_levels(spark):
     assert got == [(False, True), (True, False), (False, False), (True, False)]
 
 
-def test_label_encode_by_join_equals_literal_maps(spark):
+def test_label_encode_keeps_repeated_rows_and_codes_null_last(spark):
     raw = [("b", "x"), ("B", None), (None, "y"), ("a", "x"), ("b", "x"), ("á", "z")] * 3
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(raw)], "id int, s string, t string")
-    small = encoding.label_encode(df, ["s", "t"], keep=["id"])
-    joined = encoding.label_encode(df, ["s", "t"], keep=["id"], max_entries=1)
-    assert joined.columns == small.columns == ["id", "s", "t"]
-    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, small.collect()))
+    coded = encoding.label_encode(df, ["s", "t"], keep=["id"])
+    assert coded.columns == ["id", "s", "t"]
+    s, t = {"B": 0, "a": 1, "b": 2, "á": 3, None: 4}, {"x": 0, "y": 1, "z": 2, None: 3}
+    assert sorted(map(tuple, coded.collect())) == [(i, s[a], t[b]) for i, (a, b) in enumerate(raw)]
 
 
-def test_unify_spellings_join_path_matches_literal_path(spark):
+def test_unify_spellings_of_several_columns(spark):
     rows = [(0, "Vía", "x"), (1, "via", None), (2, "VIA ", "X"), (3, "vía", "x"),
             (4, "vía", "y"), (5, None, "Y "), (6, "Casa", "y")]
     df = spark.createDataFrame(rows, "id int, s string, t string")
-    small = cleaning.unify_spellings(df, ["s", "t"]).orderBy("id").collect()
-    joined = cleaning.unify_spellings(df, ["s", "t"], max_entries=0)
-    assert joined.columns == ["id", "s", "t"]
-    assert [tuple(r) for r in joined.orderBy("id").collect()] == [tuple(r) for r in small]
-    assert [r["s"] for r in small] == ["vía"] * 5 + [None, "Casa"]
-    assert [r["t"] for r in small] == ["x", None, "x", "x", "y", "y", "y"]
+    unified = cleaning.unify_spellings(df, ["s", "t"])
+    assert unified.columns == ["id", "s", "t"]
+    got = unified.orderBy("id").collect()
+    assert [r["s"] for r in got] == ["vía"] * 5 + [None, "Casa"]
+    assert [r["t"] for r in got] == ["x", None, "x", "x", "y", "y", "y"]
     counts = {r["column_name"]: (r["labels_rewritten"], r["cells_changed"])
               for r in cleaning.spelling_change_counts(df, ["s", "t", "id"]).collect()}
     assert counts == {"s": (3, 3), "t": (2, 2), "id": (0, 0)}
+
+
+def test_spellings_meet_across_scripts(spark):
+    df = spark.createDataFrame([(0, "Йод"), (1, "иод"), (2, "Ώρα"), (3, "ωρα"), (4, "ώρα"), (5, "e\u0301"), (6, "É")], "id int, s string")
+    groups = {r["value"]: r["canonical"] for r in cleaning.spelling_variants(df, ["s"]).collect()}
+    assert len(groups) == 7 and len(set(groups.values())) == 3

@@ -90,21 +90,17 @@ def test_expanding_window_accuracy_matches_one_fit_per_year(spark, root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_joined_model_predicts_like_the_literal_model(spark, root, scale):
+def test_predictions_over_cases_match_direct_computation(spark, root, scale):
     base = f"{root}/{scale}"
-    raw = case_table(spark, base)
-    df = (recode_circumstance_of(raw, recode_rules(spark, base))
-          .withColumnRenamed(C.CIRCUMSTANCE, model.GROUP))
-    feats = model.model_features(df)
-    known = F.col(model.GROUP) != F.lit(C.UNKNOWN_GROUP)
-    train, test = df.where(known & (F.col(C.KEY) % 3 != 0)), df.where(F.col(C.KEY) % 3 == 0)
-    small = fit_naive_bayes(train, model.GROUP, feats)
-    joined = fit_naive_bayes(train, model.GROUP, feats, max_entries=0)
-    assert type(joined).__name__ == "JoinedNaiveBayesModel"
-    cols = df.columns
-    a = sorted((tuple(r) for r in small.predict(test, keep=cols).collect()), key=repr)
-    b = sorted((tuple(r) for r in joined.predict(test, keep=cols).collect()), key=repr)
-    assert len(a) == len(b) == test.count()
-    for x, y in zip(a, b):
-        assert x[:-1] == y[:-1]
-        assert x[-1] == pytest.approx(y[-1], rel=1e-9)
+    df = (recode_circumstance_of(case_table(spark, base), recode_rules(spark, base))
+          .withColumnRenamed(C.CIRCUMSTANCE, "y"))
+    feats = ["sex", "scene", "mechanism", "municipality"]
+    train = df.where(F.col(C.KEY) % 3 != 0).select("y", *feats)
+    test = df.where(F.col(C.KEY) % 3 == 0).select(*feats).distinct()
+    known = [r.asDict() for r in train.collect()]
+    got = fit_naive_bayes(train, "y", feats).predict(test, keep=feats).collect()
+    assert len(got) == test.count()
+    for r in got[:40]:
+        label, confidence = brute_force(known, feats, r)
+        assert r["predicted"] == label
+        assert r["confidence"] == pytest.approx(confidence, rel=1e-9)

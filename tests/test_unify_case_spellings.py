@@ -1,4 +1,4 @@
-"""Unifying spellings over the case tables: both rewrite paths agree, and the
+"""Unifying spellings over the case tables: each cell takes its canonical spelling, and the
 change counts equal the cells that actually differ."""
 
 import pytest
@@ -19,8 +19,8 @@ def test_unified_cases_agree_and_counts_match(spark, root, scale):
     numbered = spark.createDataFrame(rows, f"_rid int, {df.schema.simpleString()[7:-1]}")
     before = {r["_rid"]: r for r in numbered.collect()}
     after = {r["_rid"]: r for r in cleaning.unify_spellings(numbered, cols).collect()}
-    joined = {r["_rid"]: r for r in cleaning.unify_spellings(numbered, cols, max_entries=0).collect()}
-    assert after == joined
+    best = {(r["column_name"], r["value"]): r["canonical"] for r in cleaning.spelling_variants(numbered, cols).collect()}
+    assert all(after[i][c] == best.get((c, before[i][c]), before[i][c]) for i in before for c in cols)
     assert set(after) == set(before)
     counts = {r["column_name"]: r["cells_changed"] for r in jobs.spelling_change_counts(spark, base).collect()}
     assert set(counts) == set(cols)
