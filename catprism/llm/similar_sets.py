@@ -168,4 +168,5 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
     a, b = open_.where("root != main").alias("s"), open_.alias("t")
     apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
     rest = a.join(b, apart & _may_link("s", "t", share)).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
-    return connected_components(links.unionByName(verified(rest)))
+    # The roots stand for all links found before, so only the new ones take rounds.
+    return connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(verified(rest)))
