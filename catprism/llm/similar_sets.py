@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catprism.llm.components import connected_components
@@ -36,6 +36,8 @@ KEYS = "bucket int, keys binary, ids binary, key long, id long, center long"
 SETS_PER_BUCKET = 8_000
 #: Bits of the filter that picks source rows to read again; it is a fixed 2 MB.
 FILTER_BITS = 1 << 24
+#: Keys that a set lists to tell whether it meets another set under a smaller key as well.
+KEYS_LISTED = 64
 
 
 def element_sum(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -164,9 +166,12 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
     split = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), content)
     # Copies share many keys, and most of their groups hold the same sets: one of these is enough.
     split = split.where("n > 2 and low != high").dropDuplicates(["n", "content"]).select("key", "main")
-    open_ = written(placed.join(split, "key").join(sets.drop("row"), "id"), "open_groups")
+    listed = F.slice(F.array_sort(F.collect_set("key").over(Window.partitionBy("id"))), 1, KEYS_LISTED)
+    open_ = written(placed.join(split, "key").withColumn("keys", listed).join(sets.drop("row"), "id"), "open_groups")
     a, b = open_.where("root != main").alias("s"), open_.alias("t")
     apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
-    rest = a.join(b, apart & _may_link("s", "t", share)).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
+    # Similar sets share many keys: a pair counts where it meets first. A key missing in the lists only repeats a pair.
+    earlier = F.array_min(F.array_intersect("s.keys", "t.keys")) < F.col("s.key")
+    rest = a.join(b, apart & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False))).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
     # The roots stand for all links found before, so only the new ones take rounds.
     return connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(verified(rest)))
