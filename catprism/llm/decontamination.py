@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.text_kernels import Words, blocks, normal, shingles
+from catprism.llm.text_kernels import Words, blocks, distinct, normal, shingles
 
 #: Everything but letters, digits and bytes beyond ASCII separates words.
 WORD_BYTES = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
@@ -143,7 +143,7 @@ def passage_matches(texts: list[bytes], index: ItemIndex, threshold: float, over
     # Where all different words together stay below the threshold in every group of items, WAND has no pivot.
     first_half = np.cumsum(halves) - halves
     half = np.repeat(first_half, sizes) + (np.arange(len(hit)) - np.repeat(words.bounds[:-1], sizes)) // step
-    pairs = np.unique(half[hit] << 32 | term[hit])
+    pairs = distinct(half[hit] << 32 | term[hit])
     reach = np.zeros((halves.sum() + 1, GROUPS), np.float32)
     if len(pairs):
         used, first = np.unique(pairs >> 32, return_index=True)
@@ -152,7 +152,7 @@ def passage_matches(texts: list[bytes], index: ItemIndex, threshold: float, over
     both = reach[at] + np.where((halves[text] > 1)[:, None], reach[at + 1], 0)
     for i in np.flatnonzero(both.max(1) >= threshold * 0.999):
         a, b = start[i], end[i]
-        query = np.unique(term[a:b][hit[a:b]])
+        query = distinct(term[a:b][hit[a:b]])
         if index.group_best[query].sum(0).max() < threshold * 0.999:  # words of both halves count once now
             continue
         matches = index.search(query.tolist(), threshold)

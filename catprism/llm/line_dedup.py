@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from catprism.llm.similar_sets import KEYS, SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, passes, set_rows
 from catprism.llm.tables import written
-from catprism.llm.text_kernels import SpanHasher, blocks, mix, normal, slices
+from catprism.llm.text_kernels import SpanHasher, blocks, distinct, mix, normal, slices
 
 WIDTH, BANDS, BINS_PER_BAND = 5, 20, 5
 CELL_LONGS = 8
@@ -41,8 +41,8 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     first = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     last = np.minimum(first + WIDTH, ends[line])
     hashes = SpanHasher(data)(chars[first], chars[last]) >> np.uint64(64 - VALUE_BITS)
-    distinct = np.unique(line.astype(np.uint64) << np.uint64(VALUE_BITS) | hashes)
-    return distinct & np.uint64((1 << VALUE_BITS) - 1), np.bincount((distinct >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(lines))
+    pairs = distinct(line.astype(np.uint64) << np.uint64(VALUE_BITS) | hashes)
+    return pairs & np.uint64((1 << VALUE_BITS) - 1), np.bincount((pairs >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(lines))
 
 
 def band_keys(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -25,6 +25,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting beats the hash table of ``np.unique``, which is slow for keys packed from parts."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
@@ -95,7 +101,7 @@ def shingles(words: Words, width: int) -> list[np.ndarray]:
     out = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if end - start >= width:
-            out.append(np.unique(joint[start : end - width + 1]))
+            out.append(distinct(joint[start : end - width + 1]))
         elif end > start:
             short = np.array([end - start], np.uint64)
             for at in range(start, end):
