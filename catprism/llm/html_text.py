@@ -3,11 +3,13 @@
 The tag path of a text is the chain of elements from the root to it. For each path a
 page is measured: how much text and how much punctuation one text node holds on
 average. Prose has long nodes with punctuation, menus and labels have short ones
-without. The two ratios are smoothed with the paths next to them, fused into one
-score, and shared by all paths of one container, so that a heading stands or falls
-with the paragraphs under it. Paths that reach a tenth of the page's best score are
-content. Elements that are never content (menus, adverts, forms, comments and so
-on) weigh nothing, and an article or main element outweighs everything else.
+without. The two ratios are smoothed with the paths next to them and fused into one
+score; an article or main element adds half to it.
+The path with the most text sets the measure, and a container is content if one of its
+paths reaches a tenth of that score.
+
+Elements that are never content (menus, adverts, forms, comments and so on) are left
+out first.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-CONTAINERS = frozenset("article main body div section td".split())
+CONTAINERS = frozenset("html article main body div section table td".split())
 MAIN = frozenset("article main".split())
+PAGE = frozenset(["", "html", "body"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and words of class, id and role that mark what surrounds an article.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form head label menu nav".split())
 BOILERPLATE_WORDS = frozenset(
@@ -54,24 +58,67 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-MAIN_WEIGHT, NEAR, SHARE = 1e6, 0.25, 0.1
+#: Weight of neighbouring paths, part of the leading score that content reaches, and factor for articles.
+NEAR, SHARE, BONUS = 0.25, 0.1, 1.5
+
+
+class _Path:
+    """A chain of tags and what its text nodes hold."""
+
+    __slots__ = ("below", "heading", "link", "main", "chars", "marks", "count", "score")
+
+    def __init__(self, tag: str, above: _Path | None):
+        self.below: dict[tuple, _Path] = {}
+        self.heading = tag in HEADINGS or above is not None and above.heading
+        self.link = tag == "a" or above is not None and above.link
+        self.main = tag in MAIN or above is not None and above.main
+        self.chars = self.marks = self.count = 0
+        self.score = 0.0
+
+    @property
+    def prose(self) -> float:
+        """What one character of the path counts."""
+        return 1 + self.marks / self.count
+
+
+class _Box:
+    """A container, or an element that is marked as boilerplate."""
+
+    __slots__ = ("tag", "around", "main", "words", "own", "amount", "article", "landmark", "plain", "peak", "own_peak", "state")
+
+    def __init__(self, tag: str, around: _Box | None, main: bool, words: frozenset[str] | None):
+        self.tag, self.around, self.main, self.words = tag, around, main, words
+        self.own = self.amount = self.article = self.peak = self.own_peak = 0.0
+        self.landmark, self.plain = main, False
+        self.state = OUT
+
+
+#: A box is left out, judged part by part, or taken whole.
+OUT, OPEN, WHOLE = range(3)
 
 
 class _Element:
-    __slots__ = ("tag", "path", "container", "weight")
+    __slots__ = ("tag", "path", "box", "skipped", "inside")
 
-    def __init__(self, tag: str, attributes: str, parent: _Element | None):
+    def __init__(self, tag: str, attributes: str, parent: _Element | None, boxes: list[_Box]):
         marks = {k.lower(): v.strip("\"'").lower() for k, v in MARKS.findall(attributes)} if "=" in attributes else {}
-        words = set(re.split(r"[^a-z]+", " ".join(marks.values()))) if marks else set()
-        weight = parent.weight if parent else 1.0
-        if tag in BOILERPLATE_TAGS or tag == "header" and weight < MAIN_WEIGHT or tag not in ("html", "body") and words & BOILERPLATE_WORDS:
-            weight = 0.0
-        elif weight and (tag in MAIN or marks.get("role") == "main"):
-            weight = MAIN_WEIGHT
-        self.tag, self.weight = tag, weight
-        self.path = f"{parent.path if parent else ''}/{tag}" + (f".{marks.get('class') or marks.get('id', '')}" if tag in CONTAINERS else "")
-        inside = parent and parent.weight >= MAIN_WEIGHT  # an article is one container, whatever it is made of
-        self.container = parent.container if parent and (inside or tag not in CONTAINERS) else self.path
+        main = tag in MAIN or marks.get("role") == "main"
+        self.tag, self.inside = tag, main or parent is not None and parent.inside
+        words = None
+        if tag not in ("html", "body"):
+            words = BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", " ".join(marks.values()))) if marks else None
+        self.skipped = tag in BOILERPLATE_TAGS or tag == "header" and not self.inside or parent is not None and parent.skipped
+        name = (tag, (marks.get("class") or marks.get("id", "")) if tag in CONTAINERS else "", bool(words))
+        above = parent.path if parent else None
+        self.path = above.below.get(name) if above else None
+        if self.path is None:
+            self.path = _Path("main" if main else tag, above)
+            if above:
+                above.below[name] = self.path
+        self.box = parent.box if parent else None
+        if not self.skipped and (self.box is None or words or main or tag in CONTAINERS):
+            self.box = _Box(tag, self.box, main, words)
+            boxes.append(self.box)
 
 
 def _close(stack: list[_Element], tags: set[str], barriers: set[str] | frozenset[str]) -> None:
@@ -84,12 +131,13 @@ def _close(stack: list[_Element], tags: set[str], barriers: set[str] | frozenset
             return
 
 
-def text_blocks(page: str) -> list[list[tuple[_Element, str]]]:
-    """The text nodes of a page with the element around each, grouped to blocks in page order."""
-    stack, blocks, at = [_Element("", "", None)], [[]], 0
+def text_blocks(page: str) -> tuple[list[list[tuple[_Element, str]]], list[_Box]]:
+    """The text nodes of a page with the element around each, grouped to blocks in page order, and all boxes from the outside in."""
+    boxes: list[_Box] = []
+    stack, blocks, at = [_Element("", "", None, boxes)], [[]], 0
 
     def text(end: int) -> None:
-        if end > at and stack[-1].weight:
+        if end > at and not stack[-1].skipped:
             blocks[-1].append((stack[-1], html.unescape(page[at:end])))
 
     for token in TOKEN.finditer(page):
@@ -110,35 +158,100 @@ def text_blocks(page: str) -> list[list[tuple[_Element, str]]]:
         if tag in IMPLIED_ENDS:
             _close(stack, *IMPLIED_ENDS[tag])
         if tag not in VOID:
-            stack.append(_Element(tag, token[4], stack[-1]))
+            stack.append(_Element(tag, token[4], stack[-1], boxes))
     text(len(page))
-    return blocks
+    return blocks, boxes
 
 
-def content_paths(nodes: list[tuple[_Element, str]]) -> set[str]:
-    """The tag paths of a page whose score reaches the threshold."""
-    measured: dict[str, list] = {}
+def _measure(nodes: list[tuple[_Element, str]], boxes: list[_Box]) -> list[_Element]:
+    """Counts the text of each path and box; returns one element for each path and box that has text, in page order."""
+    sizes, first = [], {}
     for element, text in nodes:
         if text := text.strip():
-            path = measured.setdefault(element.path, [element, 0, 0, 0])
-            path[1] += len(text)
-            path[2] += len(PUNCTUATION.findall(text))
-            path[3] += 1
-    paths = [(element, chars / count, marks / count) for element, chars, marks, count in measured.values()]
-    best: dict[str, float] = {}
-    for i, (element, *ratios) in enumerate(paths):
-        near = [paths[j] for j in (i - 1, i + 1) if 0 <= j < len(paths) and paths[j][0].container == element.container]
-        length, marks = (own + NEAR * sum(x[k] for x in near) for k, own in enumerate(ratios, 1))
-        best[element.container] = max(best.get(element.container, 0.0), element.weight * length * (1 + marks))
-    least = SHARE * max(best.values(), default=0.0)
-    return {element.path for element, *_ in paths if best[element.container] >= least}
+            path = element.path
+            path.chars += len(text)
+            path.marks += len(PUNCTUATION.findall(text))
+            path.count += 1
+            sizes.append((element, len(text)))
+            first.setdefault((path, element.box), element)
+    for element, size in sizes:
+        path, box = element.path, element.box
+        box.own += size * path.prose
+        box.article += size * (path.main and not path.heading)
+        box.landmark |= path.heading
+        box.plain |= not path.link
+    for box in reversed(boxes):
+        box.amount += box.own
+        if box.around:
+            box.around.amount += box.amount
+            box.around.landmark |= box.landmark
+            box.around.plain |= box.plain
+    return list(first.values())
+
+
+def _marked(boxes: list[_Box]) -> set[_Box]:
+    """The boxes that are boilerplate by their words, with all inside them."""
+    marked = set()
+    for box in boxes:
+        if box.words or box.around in marked:
+            marked.add(box)
+    return marked
+
+
+def _score(found: list[_Element]) -> float:
+    """Sets the score of each path; returns the least score of content."""
+    paths = list({element.path: element for element in found}.values())
+    ratios = [(x.path.chars / x.path.count, x.path.marks / x.path.count) for x in paths]
+    for i, element in enumerate(paths):
+        near = [ratios[j] for j in (i - 1, i + 1) if 0 <= j < len(paths) and paths[j].box is element.box]
+        length, marks = (own + NEAR * sum(x[k] for x in near) for k, own in enumerate(ratios[i]))
+        element.path.score = length * (1 + marks) * (BONUS if element.path.main else 1)
+    leading = max((x.path for x in paths), key=lambda path: path.chars * path.prose * (BONUS if path.main else 1), default=None)
+    return SHARE * leading.score if leading else 0.0
+
+
+def _choose(boxes: list[_Box], least: float) -> None:
+    """Sets the state of each box, from the outside in."""
+    for box in boxes:
+        around = box.around
+        if around and (around.state == OUT or around.tag in PAGE and around.plain and not box.plain):  # nothing but links beside the text is a menu
+            continue
+        if box.peak >= least:
+            if box.tag in PAGE:  # these hold the whole page, so a stray sentence doesn't make them an article
+                whole = 2 * box.own >= box.amount
+            else:
+                whole = box.main or box.own_peak >= least or box.tag == "table" and box.own > 0
+            box.state = WHOLE if whole else OPEN
+
+
+def content(nodes: list[tuple[_Element, str]], boxes: list[_Box]) -> list[bool]:
+    """Whether each text node of a page belongs to its main text."""
+    found = _measure(nodes, boxes)
+    marked = _marked(boxes)
+    found = [element for element in found if element.box not in marked]
+    least = _score(found)
+    for element in found:
+        element.box.own_peak = max(element.box.own_peak, element.path.score)
+    for box in reversed(boxes):
+        box.peak = max(box.peak, box.own_peak)
+        if box.around and box not in marked:
+            box.around.peak = max(box.around.peak, box.peak)
+    _choose([box for box in boxes if box not in marked], least)
+    kept, after = [], False
+    for element, text in reversed(nodes):
+        box = element.box
+        keep = box.state == WHOLE or box.state == OPEN and (element.path.score >= least or element.path.heading and after)
+        if box not in marked and text.strip():
+            after = keep  # a heading between containers goes with the text under it
+        kept.append(keep)
+    return kept[::-1]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: one line for each block, white space inside it as one space."""
-    blocks = text_blocks(page or "")
-    content = content_paths([node for block in blocks for node in block])
-    lines = (" ".join("".join(text for element, text in block if element.path in content or text == " ").split()) for block in blocks)
+    blocks, boxes = text_blocks(page or "")
+    kept = iter(content([node for block in blocks for node in block], boxes))
+    lines = (" ".join("".join(text for (_, text), keep in [(node, next(kept)) for node in block] if keep or text == " ").split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
 

@@ -223,3 +223,17 @@ def test_main_text(spark):
     cases = {page: "Head & line\nFirst, part.\nSecond part.", plain: "Short\nA long text, with marks. And more.", None: "", "": "", "just  text": "just text", "<p": ""}
     pages = spark.createDataFrame([(x, 1) for x in cases], "html string, text int")
     assert {r.html: r.text for r in html_text.extract_text(pages).collect()} == cases
+
+
+# Made-up prose for pages: long paragraphs, short ones and cells.
+LONG = " ".join(["The river rose, and the town waited for news."] * 13)
+
+
+def test_amount_and_ratios_choose_the_main_text():
+    story, teaser = f"<p>{LONG}</p>" * 3, "<article><h3>Other headline</h3></article>"
+    text = "\n".join([LONG] * 3)
+    assert html_text.main_text(f'<body><div class="story">{story}</div>{teaser}</body>') == text
+    assert html_text.main_text(f'<body>{teaser * 5}<div class="story">{story}</div></body>') == text
+    assert html_text.main_text(f"<body><article>{story}</article>{teaser}</body>") == text
+    assert html_text.main_text(f"<body><div><a>Home</a> <a>News</a></div><h1>Head</h1><div>{story}</div></body>") == f"Head\n{text}"
+    assert html_text.main_text("<body><div><a>Nothing but links</a></div></body>") == "Nothing but links"
