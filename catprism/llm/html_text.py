@@ -9,7 +9,7 @@ The path with the most text sets the measure, and a container is content if one
 paths reaches a tenth of that score.
 
 Elements that are never content (menus, adverts, forms, comments and so on) are left
-out first.
+out first, unless one of them turns out to be the frame around the page's prose.
 """
 
 from __future__ import annotations
@@ -42,13 +42,18 @@ MAIN = frozenset("article main".split())
 PAGE = frozenset(["", "html", "body"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and words of class, id and role that mark what surrounds an article.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form head label menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside button dialog footer head label menu nav".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies copyright dialog disclaimer disqus footer header login masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo promoted recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "teaser toolbar widget".split()
 )
+#: Those of the words that name a kind of text and not a place on the page.
+NO_FRAME = frozenset(
+    "ad ads advert advertisement adverts comment comments consent cookie cookies copyright disclaimer disqus promo promoted replies "
+    "sponsor sponsored".split()
+)
 #: Start tags that end an open element of the second kind, unless one of the third kind stands between.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -60,6 +65,8 @@ IMPLIED_ENDS = {
 }
 #: Weight of neighbouring paths, part of the leading score that content reaches, and factor for articles.
 NEAR, SHARE, BONUS = 0.25, 0.1, 1.5
+#: A frame holds this many times the prose outside it.
+FRAME = 4
 
 
 class _Path:
@@ -106,7 +113,10 @@ class _Element:
         self.tag, self.inside = tag, main or parent is not None and parent.inside
         words = None
         if tag not in ("html", "body"):
-            words = BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", " ".join(marks.values()))) if marks else None
+            words = BOILERPLATE_WORDS.intersection(" ".join(marks.values()).split()) if marks else None
+            if self.inside and words:
+                words = words - {"header"}  # the head of an article belongs to it
+            words = words or (frozenset(["form"]) if tag == "form" else None)
         self.skipped = tag in BOILERPLATE_TAGS or tag == "header" and not self.inside or parent is not None and parent.skipped
         name = (tag, (marks.get("class") or marks.get("id", "")) if tag in CONTAINERS else "", bool(words))
         above = parent.path if parent else None
@@ -190,11 +200,20 @@ def _measure(nodes: list[tuple[_Element, str]], boxes: list[_Box]) -> list[_Elem
 
 
 def _marked(boxes: list[_Box]) -> set[_Box]:
-    """The boxes that are boilerplate by their words, with all inside them."""
-    marked = set()
+    """The boxes that are boilerplate by their words, with all inside them; a frame around nearly all prose of the page is none."""
+    shown = {box: [box.own, box.article] for box in boxes}  # without the marked boxes inside
+    for box in reversed(boxes):
+        if box.around and not box.words:
+            shown[box.around] = [a + b for a, b in zip(shown[box.around], shown[box])]
+    (prose, article), marked = shown[boxes[0]], set()
     for box in boxes:
-        if box.words or box.around in marked:
+        if box.around in marked:
             marked.add(box)
+        elif box.words:
+            if not article and box.amount > FRAME * prose and (box.landmark or not box.words & NO_FRAME):
+                prose, article = prose + shown[box][0], shown[box][1]
+            else:
+                marked.add(box)
     return marked
 
 

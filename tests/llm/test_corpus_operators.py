@@ -237,3 +237,19 @@ def test_amount_and_ratios_choose_the_main_text():
     assert html_text.main_text(f"<body><article>{story}</article>{teaser}</body>") == text
     assert html_text.main_text(f"<body><div><a>Home</a> <a>News</a></div><h1>Head</h1><div>{story}</div></body>") == f"Head\n{text}"
     assert html_text.main_text("<body><div><a>Nothing but links</a></div></body>") == "Nothing but links"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout with-sidebar">{}</div>',
+        '<article class="post category-social">{}</article>',
+        '<form id="page"><div class="menu">Home</div><div>{}</div></form>',
+        '<div class="sidebar"><div>{}</div></div><p>Cookies, yes.</p>',
+        '<article><div class="share">{}</div></article>',
+        '<article>{}</article><div class="comments"><p>' + LONG * 9 + "</p></div>",
+        '<article>{}</article><div class="sidebar"><p>' + LONG * 9 + "</p></div>",
+    ],
+)
+def test_a_frame_around_the_text_is_no_boilerplate(page):
+    assert html_text.main_text(f"<body>{page.format(f'<p>{LONG}</p>')}<footer>(c)</footer></body>") == LONG
