@@ -4,9 +4,11 @@ The tag path of a text is the chain of elements from the root to it. For each pa
 page is measured: how much text and how much punctuation one text node holds on
 average. Prose has long nodes with punctuation, menus and labels have short ones
 without. The two ratios are smoothed with the paths next to them and fused into one
-score; an article or main element adds half to it.
+score that grows in step with the length; an article or main element adds half to it.
 The path with the most text sets the measure, and a container is content if one of its
-paths reaches a tenth of that score.
+paths reaches a tenth of that score. It is then taken whole, short cells and captions
+included, if it is an article or has prose of its own; a mere frame around other
+containers is judged part by part.
 
 Elements that are never content (menus, adverts, forms, comments and so on) are left
 out first, unless one of them turns out to be the frame around the page's prose.
@@ -63,8 +65,9 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Weight of neighbouring paths, part of the leading score that content reaches, and factor for articles.
-NEAR, SHARE, BONUS = 0.25, 0.1, 1.5
+#: Weight of neighbouring paths, part of the leading score that content reaches, factor for articles, and the
+#: number of marks from which more say nothing new.
+NEAR, SHARE, BONUS, MARKED = 0.25, 0.1, 1.5, 2
 #: A frame holds this many times the prose outside it.
 FRAME = 4
 
@@ -85,7 +88,7 @@ class _Path:
     @property
     def prose(self) -> float:
         """What one character of the path counts."""
-        return 1 + self.marks / self.count
+        return 1 + min(self.marks / self.count, MARKED)
 
 
 class _Box:
@@ -224,7 +227,7 @@ def _score(found: list[_Element]) -> float:
     for i, element in enumerate(paths):
         near = [ratios[j] for j in (i - 1, i + 1) if 0 <= j < len(paths) and paths[j].box is element.box]
         length, marks = (own + NEAR * sum(x[k] for x in near) for k, own in enumerate(ratios[i]))
-        element.path.score = length * (1 + marks) * (BONUS if element.path.main else 1)
+        element.path.score = length * (1 + min(marks, MARKED)) * (BONUS if element.path.main else 1)
     leading = max((x.path for x in paths), key=lambda path: path.chars * path.prose * (BONUS if path.main else 1), default=None)
     return SHARE * leading.score if leading else 0.0
 
@@ -235,7 +238,10 @@ def _choose(boxes: list[_Box], least: float) -> None:
         around = box.around
         if around and (around.state == OUT or around.tag in PAGE and around.plain and not box.plain):  # nothing but links beside the text is a menu
             continue
-        if box.peak >= least:
+        part = around and (around.state == WHOLE or box.tag == "table" and around.own_peak >= least)
+        if part and box.tag != "article":  # an article inside another text can be a mere pointer to a third
+            box.state = WHOLE
+        elif box.peak >= least:
             if box.tag in PAGE:  # these hold the whole page, so a stray sentence doesn't make them an article
                 whole = 2 * box.own >= box.amount
             else:

@@ -227,6 +227,7 @@ def test_main_text(spark):
 
 # Made-up prose for pages: long paragraphs, short ones and cells.
 LONG = " ".join(["The river rose, and the town waited for news."] * 13)
+SHORT = "A short remark, made late. It was heard by all who had stayed behind that night."
 
 
 def test_amount_and_ratios_choose_the_main_text():
@@ -253,3 +254,11 @@ def test_amount_and_ratios_choose_the_main_text():
 )
 def test_a_frame_around_the_text_is_no_boilerplate(page):
     assert html_text.main_text(f"<body>{page.format(f'<p>{LONG}</p>')}<footer>(c)</footer></body>") == LONG
+
+
+def test_short_parts_of_the_main_text_stay():
+    sections = f'<section id="a"><p>{LONG}</p></section><section id="b"><p>{SHORT}</p></section>'
+    assert html_text.main_text(f"<body>{sections}</body>") == f"{LONG}\n{SHORT}"
+    table = "<table><tr><th>Year<th>Level<tr><td>1990<td>7 m</table>"
+    for page in (f"<div><p>{LONG}</p>{table}</div>", f"<article>{sections}{table}</article>", f"<p>{LONG}</p>{table}"):
+        assert html_text.main_text(f"<body>{page}</body>").endswith("\nYear\nLevel\n1990\n7 m")
