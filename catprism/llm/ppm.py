@@ -29,7 +29,7 @@ from catprism.llm.text_kernels import Words, blocks, counted, normal
 
 #: Symbols are the 256 byte values, the end of a text, and the filling before its start; each takes nine bits of a key.
 END, START, BITS = 256, 257, 9
-DOCS_PER_BUCKET = 16_000
+BUCKET_BYTES = 16_000_000  # of text
 GRAM, WORD = 0, 1
 END_WORD = 0  # the key of the token that ends each text
 
@@ -168,6 +168,13 @@ def gram_scores(grams: DataFrame, order: int) -> DataFrame:
     return state.crossJoin(symbols).select("key", F.when(F.col("done"), F.col("value")).otherwise(F.col("value") + never).alias("value"))
 
 
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Deals texts into buckets of a bounded size, at least one for each core; only a longer text exceeds it."""
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = max(rows.sparkSession.sparkContext.defaultParallelism, size // BUCKET_BYTES + 1)
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int"))
+
+
 def score_documents(docs: DataFrame, held_out, order: int = 5) -> DataFrame:
     """Scores all texts with a model of those for which the column ``held_out`` is not true.
 
@@ -177,9 +184,7 @@ def score_documents(docs: DataFrame, held_out, order: int = 5) -> DataFrame:
     A null or empty text has only the end token. Rows that repeat an identifier are
     scored one by one. Without any training text every symbol is equally likely.
     """
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    buckets = rows.count() // DOCS_PER_BUCKET + 1
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
+    rows = in_buckets(docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")))
     used = written(rows.groupBy("bucket").applyInArrow(_used_keys(order), "bucket int, kind int, key long, uses long"), "used_keys")
     totals = written(used.groupBy("kind", "key").agg(F.sum("uses").alias("uses")), "key_counts")
     words = totals.where(f"kind = {WORD}")

@@ -105,6 +105,15 @@ def test_word_scores(docs):
     assert all(r.train_tokens == total and r.score < 0 for r in result)
 
 
+def test_buckets_follow_the_length_of_texts(spark, docs, monkeypatch):
+    texts = spark.range(400).selectExpr("id AS doc_id", "CAST(repeat('word ', 100) AS BINARY) AS text")
+    count = lambda rows: ppm.in_buckets(rows).select("bucket").distinct().count()
+    assert count(texts) > 1 or spark.sparkContext.defaultParallelism == 1
+    monkeypatch.setattr(ppm, "BUCKET_BYTES", 2_000)
+    assert count(texts) > 50
+    assert ppm.score_documents(docs, F.lit(False)).count() == docs.count()
+
+
 def test_languages(spark):
     rng = random.Random(2)
     letters = {"aa": "abcde", "bb": "vwxyz"}  # two made-up languages
