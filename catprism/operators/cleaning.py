@@ -32,9 +32,19 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*[c for c in cols if c in present])
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, comparing every column exactly; nulls are equal."""
-    return df.dropDuplicates()
+def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, comparing every column exactly; nulls are equal.
+
+    Columns in ``ignore`` aren't compared: of rows that differ only there, the one
+    with the smallest values in them stays, in the order given and nulls first.
+    Absent names are ignored.
+    """
+    own = [c for c in dict.fromkeys(ignore) if c in df.columns]
+    if not own:
+        return df.dropDuplicates()
+    rest = [q(c) for c in df.columns if c not in own] or [F.lit("")]
+    least = df.groupBy(*rest).agg(F.min(F.struct(*[q(c) for c in own])).alias("_least"))
+    return least.select(*[F.col("_least").getField(c).alias(c) if c in own else q(c) for c in df.columns])
 
 
 def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -63,6 +63,15 @@ def test_as_category_and_standardize_missing(spark):
     assert std == ["?", "x", "?", "?"]
 
 
+def test_drop_duplicate_rows_can_ignore_columns(spark):
+    rows = [(2, "a", None, 5), (1, "a", None, 9), (3, "b", 1, 0), (4, "b", 2, 0)]
+    df = spark.createDataFrame(rows, "id int, s string, `n.o` int, k int")
+    got = lambda rows, *ignore: sorted(map(tuple, cleaning.drop_duplicate_rows(rows, ignore).collect()))
+    assert got(df, "id", "k", "absent") == [(1, "a", None, 9), (3, "b", 1, 0), (4, "b", 2, 0)]
+    assert got(df, "k", "id", "n.o") == [(2, "a", None, 5), (3, "b", 1, 0)]
+    assert got(df, *df.columns) == [(1, "a", None, 9)] and got(df.limit(0), *df.columns) == []
+
+
 def test_drop_duplicate_rows_treats_nulls_as_equal(spark):
     rows = [(1, None, "a"), (1, None, "a"), (1, "x", "a"), (2, None, "a "), (2, None, "a")]
     df = spark.createDataFrame(rows, "id int, s string, t string")
