@@ -8,7 +8,9 @@ stays below the threshold. Scores are shares of what an item scores against itse
 so one threshold suits short and long items. Retrieved pairs are verified by the word
 shingles of question and answer.
 
-The index holds the benchmark, not the corpus, and is shipped to all tasks.
+An index holds a bounded number of items and is shipped to all tasks; a larger benchmark
+is searched index by index. What scores need to know of the whole benchmark is counted
+on Spark, so they don't depend on how items are dealt out.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catprism.llm.tables import written
 from catprism.llm.text_kernels import Words, blocks, distinct, normal, shingles
 
 #: Everything but letters, digits and bytes beyond ASCII separates words.
@@ -31,6 +35,7 @@ K1, B = 1.2, 0.75
 BLOCK = 16  # items in a block of a posting list
 GROUPS = 64
 SHINGLE = 3
+INDEX_ITEMS = 10_000  # in one index, about
 
 
 def words_of(text: bytes | None) -> bytes:
@@ -47,10 +52,20 @@ class Posting:
     block_best: list[float]
 
 
+@dataclass
+class Totals:
+    """Of a whole benchmark: items with words, their words, those of the longest item, and how many items have each word."""
+
+    items: int
+    words: int
+    longest: int
+    spread: dict[int, int]
+
+
 class ItemIndex:
-    """A BM25 index of (item id, question, answer)."""
+    """A BM25 index of (item id, question, answer), which are all items unless ``totals`` tells of more."""
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None, str | None]], totals: Totals | None = None):
         texts = [(i, words_of((q or "").encode()), words_of((a or "").encode())) for i, q, a in items]
         texts = [(i, q, a) for i, q, a in texts if q or a]
         texts.sort(key=lambda x: len(x[1]) + len(x[2]))  # items of like size, and so of like scores, stand together
@@ -58,14 +73,16 @@ class ItemIndex:
         self.parts = [tuple(self._part(x) for x in (q, a)) for _, q, a in texts]
         words = Words([b" ".join(x for x in (q, a) if x) for _, q, a in texts]) if texts else None
         own = [Counter(words.hashes[a:b].tolist()) for a, b in zip(words.bounds[:-1], words.bounds[1:])] if texts else []
-        self.longest = max((sum(x.values()) for x in own), default=0)
-        mean = sum(sum(x.values()) for x in own) / max(1, len(own))
-        spread = Counter(word for x in own for word in x)
+        if totals is None:
+            sizes = [sum(x.values()) for x in own]
+            totals = Totals(len(own), sum(sizes), max(sizes, default=0), Counter(word for x in own for word in x))
+        self.longest, count, spread = totals.longest, totals.items, totals.spread
+        mean = totals.words / max(1, count)
         lists: dict[int, list[tuple[int, float]]] = {}
         for item, counts in enumerate(own):
             size = sum(counts.values())
             weights = {
-                word: np.log(1 + (len(own) - spread[word] + 0.5) / (spread[word] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean))
+                word: np.log(1 + (count - spread[word] + 0.5) / (spread[word] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean))
                 for word, n in counts.items()
             }
             whole = sum(weights.values())
@@ -171,6 +188,36 @@ def passage_matches(texts: list[bytes], index: ItemIndex, threshold: float, over
 FOUND = {"doc_id": pa.int64(), "passage": pa.int32(), "item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the number of words of each item and its different words; items without words go."""
+    for batch in batches:
+        texts = [b" ".join(x for x in map(words_of, (q.as_py(), a.as_py())) if x) for q, a in zip(batch.column(3), batch.column(4))]
+        keep = [i for i, text in enumerate(texts) if text]
+        words = [Words([texts[i]]).hashes for i in keep]
+        columns = [batch.column(i).take(pa.array(keep, pa.int64())) for i in range(3)]
+        columns += [pa.array(map(len, words), pa.int64()), pa.array([distinct(x).view(np.int64) for x in words], pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["item_id", "question", "answer", "size", "words"])
+
+
+def item_indexes(items: DataFrame) -> Iterator[tuple[ItemIndex, bool]]:
+    """The indexes of a benchmark, one at a time, and whether it is the only one."""
+    raw = [F.col(x).cast("binary").alias(f"{x}_bytes") for x in ("question", "answer")]
+    schema = "item_id long, question string, answer string, size long, words array<long>"
+    items = items.select(F.col("item_id").cast("long"), "question", "answer", *raw).mapInArrow(_item_words, schema)
+    items = written(items, "benchmark_items")
+    count, words, longest = items.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    parts = -(-count // INDEX_ITEMS) or 1
+    spread = items.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    if parts > 1:
+        spread = written(spread, "benchmark_words")
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
+        used = spread.join(own.select(F.explode("words").alias("word")), "word", "left_semi") if parts > 1 else spread
+        known = {word & 0xFFFFFFFFFFFFFFFF: n for word, n in used.collect()}
+        rows = own.select("item_id", "question", "answer").collect()
+        yield ItemIndex([tuple(x) for x in rows], Totals(count, words, longest, known)), parts == 1
+
+
 def contaminated_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6) -> DataFrame:
     """One row per passage and item found in it: doc_id, passage (from 0), item_id, score, question_overlap and answer_overlap.
 
@@ -180,8 +227,19 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, threshold: float =
     answer; a part without words is held by any passage. Items without words are never
     found, and null or empty texts hold none. Repeated rows are reported each time.
     """
-    index = ItemIndex([tuple(x) for x in items.select("item_id", "question", "answer").collect()])
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    found = None
+    for index, single in item_indexes(items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        part = _search(docs, shared, threshold, overlap)
+        if not single:  # the next index takes the place of this one
+            part = written(part, "found_items")
+            shared.destroy()
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def _search(docs: DataFrame, shared: Broadcast, threshold: float, overlap: float) -> DataFrame:
+    """The verified pairs of all documents with the items of one index."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -214,6 +214,20 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.contaminated_documents(docs, table.limit(0)).count() == 0
 
 
+def test_results_do_not_depend_on_the_size_of_an_index(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, words(rng, rng.randrange(5, 20), 300), words(rng, 3, 300)) for i in range(12)] + [(90, None, " ")]
+    texts = [f"{words(rng, 80)} {q} {a} {words(rng, 50)}" for _, q, a in items[:6]]
+    docs = spark.createDataFrame([(i, x, "en", 0.0) for i, x in enumerate(texts)], DOCS)
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = lambda: sorted(map(tuple, decontamination.contaminated_passages(docs, table).collect()))
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 5)
+    assert {(i, i) for i in range(6)} <= {(x[0], x[2]) for x in whole}
+    assert len(list(decontamination.item_indexes(table))) == 3
+    assert [x[:3] for x in found()] == [x[:3] for x in whole] and np.allclose([x[3:] for x in found()], [x[3:] for x in whole])
+
+
 def test_search_equals_full_scoring():
     rng = random.Random(7)
     index = decontamination.ItemIndex([(i, words(rng, rng.randrange(1, 12), 50), "end") for i in range(100)])
