@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from catprism.llm.byte_bpe import share_ranks, token_digests
 from catprism.llm.decontamination import contaminated_documents, questions_and_answers
 from catprism.llm.exact_dedup import text_owners
+from catprism.llm.hard_negatives import hard_negatives
 from catprism.llm.html_text import extract_text
 from catprism.llm.language_id import document_languages
 from catprism.llm.line_dedup import line_groups
+from catprism.llm.phrases import collocations
 from catprism.llm.ppm import score_documents
 from catprism.llm.shingle_join import document_components
+from catprism.llm.text_outliers import judge_texts
 from catprism.llm.url_filter import UrlPolicy, judge_urls
 from catprism.sources.tables import table_path
 
@@ -78,3 +81,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every page."""
     pages = extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. One label in seven is moved on by one, as labels in practice are never all right."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives(rows, F.col("id") % 50 == 0)
+
+
+def text_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it is like the others of its language and source."""
+    return judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def mined_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(_table(spark, tables_dir, "documents"))
