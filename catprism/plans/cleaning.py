@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catprism.functions.columns import q
 from catprism.functions.text import spelling_key
 from catprism.operators import cleaning, counts, encoding, profile
+from catprism.operators.audit import Step, audit_steps
 from catprism.plans import cases as C
 from catprism.plans.profiling import case_table, categorical_columns
 from catprism.sources.tables import kept, read_table
@@ -156,3 +158,48 @@ def one_hot_low_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical columns with fewer than ten labels spread into boolean indicators."""
     df = case_table(spark, base_dir)
     return encoding.one_hot_low_cardinality(df, 10, categorical_columns(df))
+
+
+def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows before and after each step of the cleaning chain, and the cells that it changed, so that every loss can be explained."""
+    rules = recode_rules(spark, base_dir)
+    chain = [
+        Step("drop_redundant_columns", lambda df: cleaning.drop_columns(df, C.REDUNDANT_COLUMNS), only_rows=True),
+        Step("normalize_scene", lambda df: normalize_scene_of(df, rules)),
+        Step("dedupe_cases", cleaning.drop_duplicate_rows, only_rows=True, stored=True),
+        Step("impute_group_membership", lambda df: cleaning.impute_mode(df, C.GROUP_MEMBERSHIP)),
+        Step("drop_missing_dates", lambda df: cleaning.drop_null_rows(df, C.DATE_COLUMNS), only_rows=True),
+        Step("drop_sentinel_dates", lambda df: cleaning.drop_sentinel_rows(df, C.DATE_COLUMNS), only_rows=True),
+        Step("recode_marital_status", lambda df: recode_marital_status_of(df, rules)),
+        Step("lump_rare_countries", lambda df: cleaning.lump_rare(df, C.BIRTH_COUNTRY, min_count=C.RARE_COUNTRY_MIN_ROWS, other=C.OTHER_GROUP)),
+        Step("recode_circumstance", lambda df: recode_circumstance_of(df, rules)),
+        Step("missing_as_category", lambda df: cleaning.as_category(df, list(C.KEY_COLUMNS), "nan")),
+    ]
+    return audit_steps(case_table(spark, base_dir), chain)[1]
+
+
+def repair_geography(cases: DataFrame, places: DataFrame) -> DataFrame:
+    """Codes and names of cases as the table of municipalities has them, and what was repaired.
+
+    A known municipality code decides; else the names do, if just one municipality has them.
+    ``repair`` is from_code or from_names where that changed a value, none where all was
+    right, and unresolved where nothing was found and all four columns stay as they are.
+    """
+    known = ["municipality_code", "municipality", "department_code", "department"]
+    place = F.struct(*known)
+    by_code = places.groupBy(F.col("municipality_code").alias("_code")).agg(F.min(place).alias("_by_code"))
+    by_name = places.groupBy(F.col("municipality").alias("_name"), F.col("department").alias("_in")).agg(F.min(place).alias("_by_name"), F.count(F.lit(1)).alias("_n"))
+    found = cases.join(by_code, F.col("municipality_code") == F.col("_code"), "left").join(
+        by_name.where("_n = 1"), (F.col("municipality") == F.col("_name")) & (F.col("department") == F.col("_in")), "left")
+    found = found.withColumn("_place", F.coalesce("_by_code", "_by_name"))
+    changed = F.lit(False)
+    for c in known:
+        changed = changed | ~q(c).eqNullSafe(F.col("_place")[c])
+    repair = F.when(F.col("_place").isNull(), "unresolved").when(~changed, "none").when(F.col("_by_code").isNotNull(), "from_code").otherwise("from_names")
+    right = [F.when(F.col("_place").isNotNull(), F.col("_place")[c]).otherwise(q(c)).alias(c) if c in known else q(c) for c in cases.columns]
+    return found.select(*right, repair.alias("repair"))
+
+
+def repair_case_geography(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The case table with corrected and completed codes and names of places."""
+    return repair_geography(case_table(spark, base_dir), read_table(spark, base_dir, C.MUNICIPALITIES))

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catprism.functions.columns import q
 from catprism.functions.text import strip_ws
 
 # Runs of non-quote characters are taken possessively (``[^"]++``): the loop then
@@ -37,6 +38,7 @@ BOM = "﻿"
 EXPORT_NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "#N/A", "None")
 
 INTEGER_TEXT = r"^-?[0-9]+$"
+DECIMAL_TEXT = r"^-?[0-9]+\.[0-9]+$"
 
 
 def split_fields(line: Column) -> Column:
@@ -102,3 +104,32 @@ def header_report(lines: DataFrame, columns: Sequence[str], line_col: str = "lin
     text = F.regexp_replace(F.col("_first.text"), "^" + BOM, "")
     return first.select(file_col, F.col("_first.no").alias("first_line_no"),
                         (text == F.lit(header)).alias("header_ok"))
+
+
+def field_types(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What the text fields of each column can load as.
+
+    Returns column_name, position (from 1), nulls, whole, decimal, other, inferred_type
+    (``bigint``, ``double`` or ``string``) and smallest_other, the first field that is no
+    number. Whole numbers fit into 64 bits; edge white space doesn't count. The counts of any
+    parts of a table add up, so one aggregate serves all columns.
+    """
+    names = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).cast("bigint").alias("position"), q(c).alias("field")) for i, c in enumerate(columns, 1)]))
+    cells = fields.select(names.alias("_cell")).select("_cell.*")
+    text = strip_ws(F.col("field"))
+    is_whole = F.coalesce(text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull(), F.lit(False))
+    is_decimal = F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
+    other = F.col("field").isNotNull() & ~is_whole & ~is_decimal
+    counts = cells.groupBy("column_name", "position").agg(
+        F.count_if(F.col("field").isNull()).alias("nulls"), F.count_if(is_whole).alias("whole"),
+        F.count_if(is_decimal).alias("decimal"), F.count_if(other).alias("other"),
+        F.min(F.when(other, F.col("field"))).alias("smallest_other"))
+    kind = (F.when((F.col("other") > 0) | (F.col("whole") + F.col("decimal") == 0), "string")
+            .when(F.col("decimal") > 0, "double").otherwise("bigint"))
+    return counts.select("column_name", "position", "nulls", "whole", "decimal", "other", kind.alias("inferred_type"), "smallest_other")
+
+
+def as_inferred(fields: DataFrame, types: DataFrame) -> DataFrame:
+    """Casts text fields to what ``field_types`` found for them; other columns stay."""
+    found = {r["column_name"]: r["inferred_type"] for r in types.select("column_name", "inferred_type").collect()}
+    return fields.select(*[strip_ws(q(c)).cast(found[c]).alias(c) if found.get(c, "string") != "string" else q(c) for c in fields.columns])

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from catprism.functions.columns import q, row_digest
 from catprism.operators.profile import missing_totals
 from catprism.sources.exports import parse_lines
-from catprism.streaming.sinks import read_batches, read_latest, write_batches, write_versions
+from catprism.streaming.sinks import read_batches, read_latest, write_batches, write_current, write_versions
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -114,6 +114,16 @@ def start_dedupe(stream: DataFrame, key: str, out_dir: str, checkpoint_dir: str,
     return _run(writer, checkpoint_dir, trigger, "dedupe")
 
 
+def start_current_rows(stream: DataFrame, key: str, version: str, table_dir: str, checkpoint_dir: str,
+                       trigger: dict) -> StreamingQuery:
+    """Keep the row of each key with the latest ``version`` up to date; read it with ``sinks.read_current``.
+
+    A correction replaces the earlier row however late it arrives, and an older version that
+    arrives later replaces nothing.
+    """
+    return _run(stream.writeStream.foreachBatch(write_current(table_dir, key, version)), checkpoint_dir, trigger, "current_rows")
+
+
 def start_ingest(stream: DataFrame, columns: Sequence[str], integer_columns: Sequence[str],
                  typed_dir: str, quarantine_dir: str, checkpoint_dir: str,
                  trigger: dict) -> StreamingQuery:

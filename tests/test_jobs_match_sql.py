@@ -2,12 +2,12 @@
 
 import pytest
 
-from catprism.plans import association, cleaning, ingest, model, pipeline, profiling, projection, reports
+from catprism.plans import association, cleaning, ingest, model, patterns, pipeline, profiling, projection, reports
 from catprism.plans.sql import reference_sql
 
 from compare import close, duck, first_difference, spark_rows, sql_rows
 
-MODULES = (association, cleaning, ingest, model, pipeline, profiling, projection, reports)
+MODULES = (association, cleaning, ingest, model, patterns, pipeline, profiling, projection, reports)
 SQL = reference_sql()
 
 
