@@ -222,9 +222,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     found, filter_ = None, None
     for width in range(1, longest + 1):
         runs = texts.mapInArrow(_runs(width, filter_), RUNS)
-        prefix = {"prefix": F.substring_index("phrase", " ", 1), "slice": F.pmod(F.hash("phrase"), F.lit(SLICES))}
-        dealt = runs.withColumns(prefix).repartition("lang", *prefix)
-        counts = dealt.groupBy("lang", *prefix, "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+        part = F.hash("lang", F.substring_index("phrase", " ", 1)).cast("long") + F.pmod(F.hash("phrase"), F.lit(SLICES))
+        dealt = runs.withColumn("part", part).repartition("part")
+        counts = dealt.groupBy("part", "lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
         size = F.when(F.col("phrase") == "", 0).otherwise(width).alias("width")
         counts = written(counts.where("phrase != '' OR n > 0").select("lang", "phrase", size, "n"), "phrases")
         found = found.unionByName(counts) if found else counts
