@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page.
 RAW = "script|style|title|textarea|noscript|template|svg|iframe|object|select|canvas|math|video|audio"
+#: A quote opens a value only after the equals sign, and a value without an end is taken as it stands.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1[^>]*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>?""",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*>|\Z))|<[!?][^>]*>"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE,
 )
-MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?¿¡。，、；：？！…]")
 
 VOID = frozenset("area base br col embed img input link meta param source track wbr hr".split())
@@ -56,6 +58,8 @@ NO_FRAME = frozenset(
     "ad ads advert advertisement adverts comment comments consent cookie cookies copyright disclaimer disqus promo promoted replies "
     "sponsor sponsored".split()
 )
+#: Words that don't make a paragraph boilerplate, as the first or last one of an article can have them.
+OF_PARAGRAPHS = frozenset("banner header teaser widget".split())
 #: Start tags that end an open element of the second kind, unless one of the third kind stands between.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -107,6 +111,12 @@ class _Box:
 OUT, OPEN, WHOLE = range(3)
 
 
+def boilerplate_words(marks: str) -> frozenset[str]:
+    """The words of a class, id or role that mark boilerplate; a kind of text also as the start of a longer word (comment-list)."""
+    words = marks.split()
+    return BOILERPLATE_WORDS.intersection(words) | NO_FRAME.intersection(re.split("[-_]", word, maxsplit=1)[0] for word in words)
+
+
 class _Element:
     __slots__ = ("tag", "path", "box", "skipped", "inside")
 
@@ -116,7 +126,9 @@ class _Element:
         self.tag, self.inside = tag, main or parent is not None and parent.inside
         words = None
         if tag not in ("html", "body"):
-            words = BOILERPLATE_WORDS.intersection(" ".join(marks.values()).split()) if marks else None
+            words = boilerplate_words(" ".join(marks.values())) if marks else None
+            if tag == "p" and words:
+                words = words - OF_PARAGRAPHS
             if self.inside and words:
                 words = words - {"header"}  # the head of an article belongs to it
             words = words or (frozenset(["form"]) if tag == "form" else None)
