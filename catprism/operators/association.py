@@ -1,8 +1,9 @@
 """Contingency tables, chi-square tests and Cramér's V from one shared pair kernel.
 
-``pair_counts`` counts every ``(value_a, value_b)`` cell of many column pairs in
-a single scan: each row emits one small struct per pair, and partial
-aggregation collapses them before the shuffle.  Every statistic below is then
+``pair_cells`` counts every cell of many column pairs in a single scan: each row
+hashes its labels once and emits three whole numbers per pair, and partial
+aggregation collapses them before the shuffle.  ``pair_counts`` does the same with
+the labels themselves, for those who need them.  Every statistic below is then
 an aggregate over those cells, never over raw rows:
 
 * ``chi2 = N * sum(O^2 / (R*C)) - N`` over observed cells equals the textbook
@@ -60,6 +61,25 @@ def pair_counts(df: DataFrame, pairs: Sequence[tuple[str, str]],
     return cells
 
 
+def pair_cells(df: DataFrame, pairs: Sequence[tuple[str, str]],
+               with_total: bool = False) -> DataFrame:
+    """Like ``pair_counts``, with 64-bit hashes in place of labels.
+
+    Statistics need to tell labels apart and nothing more. Two labels of one column
+    share a hash with a chance of 1 in 30 million even among a million labels.
+    """
+    names = list(dict.fromkeys(c for pair in pairs for c in pair))
+    hashed = df.select(*[F.when(q(c).isNotNull(), F.xxhash64(q(c).cast("string"))).alias(f"_h{i}") for i, c in enumerate(names)])
+    args = []
+    for i, (a, b) in enumerate(pairs):
+        args += [F.lit(i), F.col(f"_h{names.index(a)}"), F.col(f"_h{names.index(b)}")]
+    if with_total:
+        args += [F.lit(_TOTAL_PAIR), F.lit(0).cast("bigint"), F.lit(0).cast("bigint")]
+    return (hashed.select(F.stack(F.lit(len(args) // 3), *args).alias("_p", "value_a", "value_b"))
+            .where(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
+            .groupBy("_p", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n")))
+
+
 def pair_table(spark, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], _PAIR_SCHEMA)
 
@@ -67,14 +87,19 @@ def pair_table(spark, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 def with_margins(cells: DataFrame) -> DataFrame:
     """Attach the row total ``_row``, column total ``_col`` and complete-row count
     ``_tot`` to each cell (names differ from ``n`` in more than case, since
-    column names resolve case-insensitively)."""
-    return (cells.withColumn("_row", F.sum("n").over(Window.partitionBy("_p", "value_a")))
-            .withColumn("_col", F.sum("n").over(Window.partitionBy("_p", "value_b")))
-            .withColumn("_tot", F.sum("n").over(Window.partitionBy("_p"))))
+    column names resolve case-insensitively).
+
+    Totals are summed before they meet the cells, so no task has to hold all cells of a pair.
+    """
+    out = cells
+    for keys, name in ((["_p", "value_a"], "_row"), (["_p", "value_b"], "_col"), (["_p"], "_tot")):
+        out = out.join(cells.groupBy(*keys).agg(F.sum("n").alias(name)), keys)
+    return out
 
 
 def contingency_stats(cells: DataFrame, pairs_df: DataFrame, correction: bool = True) -> DataFrame:
-    """``(col_a, col_b, n, r, k, dof, chi2, p_value)`` per pair from its cells.
+    """``(col_a, col_b, n, r, k, dof, chi2, p_value)`` per pair from its cells, which should
+    be written since they are read four times.
 
     Pairs without complete rows appear with n 0, dof 0, chi2 0 and p-value 1.
     """
@@ -123,7 +148,7 @@ def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
 def chi_square_test(df: DataFrame, a: str, b: str, correction: bool = True) -> DataFrame:
     """Pearson independence test of two columns over complete rows: n, dof, chi2, p."""
     spark = df.sparkSession
-    stats = contingency_stats(pair_counts(df, [(a, b)]), pair_table(spark, [(a, b)]), correction)
+    stats = contingency_stats(kept(pair_cells(df, [(a, b)]), "pair_cells"), pair_table(spark, [(a, b)]), correction)
     return stats.select("n", "dof", "chi2", "p_value")
 
 
@@ -146,7 +171,7 @@ def pairwise_chi_square(df: DataFrame, cols: Sequence[str], correction: bool = T
     """The independence test for every unordered pair ``col_a < col_b``."""
     names = sorted(cols)
     pairs = [(a, b) for a, b in combinations_with_replacement(names, 2) if a < b]
-    stats = contingency_stats(pair_counts(df, pairs), pair_table(df.sparkSession, pairs), correction)
+    stats = contingency_stats(kept(pair_cells(df, pairs), "pair_cells"), pair_table(df.sparkSession, pairs), correction)
     return stats.select("col_a", "col_b", "n", "dof", "chi2", "p_value")
 
 
@@ -163,16 +188,11 @@ def cramers_v_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     ``v = sqrt(chi2 / (rows * min(r-1, k-1)))`` with ``rows`` the whole table's
     row count, so nulls shrink V; 0 for an empty or single-label table.
     """
-    cells = pair_counts(df, pairs, with_total=True).persist()
-    try:
-        stats = contingency_stats(cells, pair_table(df.sparkSession, pairs))
-        total = _total_rows(cells).first()
-        out = _with_v(stats, total["_rows"] if total else 0)
-        out = out.select("col_a", "col_b", "r", "k", "n", "chi2", "v").persist()
-        out.count()
-        return out
-    finally:
-        cells.unpersist()
+    cells = kept(pair_cells(df, pairs, with_total=True), "pair_cells")
+    stats = contingency_stats(cells, pair_table(df.sparkSession, pairs))
+    total = _total_rows(cells).first()
+    out = _with_v(stats, total["_rows"] if total else 0)
+    return kept(out.select("col_a", "col_b", "r", "k", "n", "chi2", "v"), "cramers_v")
 
 
 def cramers_v_matrix(df: DataFrame, cols: Sequence[str], drop_constant: bool = True) -> DataFrame:

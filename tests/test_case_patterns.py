@@ -7,7 +7,7 @@ import pytest
 
 from catprism.operators.grouping import typical_profiles
 from catprism.plans import cases as C
-from catprism.plans import cleaning, ingest, patterns
+from catprism.plans import cleaning, ingest, patterns, pipeline
 from catprism.sources.exports import parse_lines
 from catprism.sources.tables import table_path
 
@@ -124,3 +124,17 @@ def test_types_at_the_limits(spark):
     found = {r["column_name"]: r for r in field_types(spark.createDataFrame(rows, "a string, b string, c string, d string"), "abcd").collect()}
     assert [found[c]["inferred_type"] for c in "abcd"] == ["bigint", "double", "string", "string"]
     assert found["d"]["smallest_other"] == "9223372036854775808" and found["c"]["nulls"] == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_prepared_table_takes_the_steps_in_order(spark, root, scale):
+    base = f"{root}/{scale}"
+    before = [r.asDict() for r in spark.read.parquet(table_path(base, C.CASES)).collect()]
+    rules = {(r["column_name"], r["raw_label"]): r["group_label"] for r in cleaning.recode_rules(spark, base).collect()}
+    rows = [r for _, r in list(chain(before, rules))[-1][1]]
+    prepared = pipeline.preprocess_cases(spark, base)
+    flags = {f"{prefix}_{r[c]}": (c, r[c]) for c, prefix in C.ONE_HOT_PREFIXES.items() for r in rows if r[c] is not None}
+    plain = [c for c in rows[0] if c not in C.ONE_HOT_PREFIXES]
+    assert set(prepared.columns) == {*plain, *flags}
+    expected = Counter(tuple(r[c] for c in plain) + tuple(r[flags[f][0]] == flags[f][1] for f in sorted(flags)) for r in rows)
+    assert Counter(tuple(r[c] for c in [*plain, *sorted(flags)]) for r in prepared.collect()) == expected
