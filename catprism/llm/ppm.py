@@ -9,10 +9,11 @@ The logarithms add up to the code length of a text, which is taken over its word
 lower case with one space between them and one end symbol.
 
 Neither the trie nor the vocabulary is shipped as a whole. Documents are dealt into
-buckets; each bucket lists the distinct byte contexts and words it uses; their
-values are worked out once by joins over the distinct keys of the corpus, and each
-bucket gets back its own keys. All that grows with the corpus is joined, not
-broadcast.
+buckets, and each bucket lists the distinct byte contexts and words it uses. The trie is
+dealt into parts by the two nearest symbols of a context, so a part has all longer contexts
+of its symbols and works out their values by itself; it needs no more than the counts of
+single symbols and pairs, a table of fixed size. Each bucket gets back one value for each
+of its keys, in their order.
 """
 
 from __future__ import annotations
@@ -24,15 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.tables import written
 from catprism.llm.text_kernels import Words, blocks, counted, normal
 
 #: Symbols are the 256 byte values, the end of a text, and the filling before its start; each takes nine bits of a key.
 END, START, BITS = 256, 257, 9
+SYMBOLS = 258
 BUCKET_BYTES = 16_000_000  # of text
-GRAM, WORD = 0, 1
+MOST_PARTS = 4096
 END_WORD = 0  # the key of the token that ends each text
 
+KEYS = "part int, bucket int, grams binary, gram_uses binary, words binary, word_uses binary"
+VALUES = "part int, bucket int, grams binary, words binary"
+
 
 def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """One key per symbol of each text (its context and itself), and where each text begins, with the end."""
@@ -48,59 +52,128 @@ def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
-def _used_keys(order: int):
+def _key_order(keys: np.ndarray, parts: int, grams: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The order of distinct keys by part and key, and where each part begins, with the end."""
+    part = (keys >> BITS & (1 << 2 * BITS) - 1 if grams else keys) % parts
+    order = np.lexsort((keys, part))
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _bucket_keys(texts: list[bytes | None], order: int, train: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct byte contexts with their last symbol, and the distinct words, each with its uses in training texts."""
+    grams, words, at = [], [], 0
+    for block in blocks(normal(x) for x in texts):
+        learn = train[at : at + len(block)].astype(np.int64)
+        at += len(block)
+        keys, bounds = _grams(block, order)
+        found = Words(block)
+        grams.append(counted([keys], [np.repeat(learn, np.diff(bounds))]))
+        words.append(counted([found.hashes.view(np.int64), [END_WORD]], [np.repeat(learn, np.diff(found.bounds)), [learn.sum()]]))
+    return [counted(*zip(*parts)) for parts in (grams, words)]
+
+
+def _used_keys(order: int, parts: int):
     def used(group: pa.Table) -> pa.Table:
-        """The distinct keys of a bucket and how often its training texts use them."""
-        found = {GRAM: ([], []), WORD: ([], [])}
+        """The keys of a bucket: one row for each part of the model."""
+        packed = {"part": pa.array(np.arange(parts), pa.int32()), "bucket": pa.array(np.full(parts, group["bucket"][0].as_py()), pa.int32())}
         train = np.logical_not(group["held_out"].to_numpy())
-        at = 0
-        for texts in blocks(normal(x.as_py()) for x in group["text"]):
-            learn = train[at : at + len(texts)].astype(np.int64)
-            at += len(texts)
-            keys, bounds = _grams(texts, order)
-            words = Words(texts)
-            for kind, key, sizes in ((GRAM, keys, np.diff(bounds)), (WORD, words.hashes.view(np.int64), np.diff(words.bounds))):
-                distinct, uses = counted([key], [np.repeat(learn, sizes)])
-                found[kind][0].append(distinct)
-                found[kind][1].append(uses)
-            found[WORD][0].append(np.array([END_WORD]))
-            found[WORD][1].append(np.array([learn.sum()]))
-        done = {kind: counted(*lists) for kind, lists in found.items()}
-        sizes = [len(done[kind][0]) for kind in (GRAM, WORD)]
-        return pa.table(
-            {
-                "bucket": pa.array(np.full(sum(sizes), group["bucket"][0].as_py()), pa.int32()),
-                "kind": pa.array(np.repeat([GRAM, WORD], sizes), pa.int32()),
-                "key": pa.array(np.concatenate([done[GRAM][0], done[WORD][0]]), pa.int64()),
-                "uses": pa.array(np.concatenate([done[GRAM][1], done[WORD][1]]), pa.int64()),
-            }
-        )
+        for name, (keys, uses) in zip(("gram", "word"), _bucket_keys([x.as_py() for x in group["text"]], order, train)):
+            rank, bounds = _key_order(keys, parts, name == "gram")
+            for column, values in ((f"{name}s", keys[rank]), (f"{name}_uses", uses[rank].astype(np.int32))):
+                packed[column] = pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        return pa.table(packed)
 
     return used
 
 
-def _score_bucket(order: int, train_tokens: int):
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each symbol follows each other one, and how many texts end."""
+    pairs = np.zeros(SYMBOLS * SYMBOLS, np.int64)
+    for batch in batches:
+        for block in blocks(normal(x.as_py()) for x in batch.column(0)):
+            keys, _ = _grams(block, 1)
+            pairs += np.bincount((keys >> BITS) * SYMBOLS + (keys & (1 << BITS) - 1), minlength=len(pairs))
+    used = np.flatnonzero(pairs)
+    yield pa.record_batch({"pair": pa.array(used), "n": pa.array(pairs[used])})
+
+
+def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of whole numbers, exact up to 2**53."""
+    return np.bincount(at, values, size).astype(np.int64)
+
+
+def gram_values(keys: np.ndarray, uses: np.ndarray, pairs: np.ndarray, order: int) -> np.ndarray:
+    """The log10 probability of the last symbol of each distinct key after the symbols before it.
+
+    ``keys`` has every key that begins with any two nearest symbols of its contexts, with its number of
+    uses in training texts, 0 for keys that only other texts use. ``pairs`` counts symbols
+    (columns) after symbols (rows). Probabilities of all symbols after a context add up to 1.
+    """
+    # For each length: the place of each key's context and symbol, their counts, and the place of each context.
+    symbol, before = keys & (1 << BITS) - 1, keys >> BITS & (1 << BITS) - 1
+    single = pairs.sum(0)
+    hits = {0: single[symbol], 1: pairs[before, symbol]}
+    nodes = {}
+    for k in range(2, order + 1):
+        level, first, at = np.unique(keys & (1 << BITS * (k + 1)) - 1, return_index=True, return_inverse=True)
+        n = _sums(at, uses, len(level))
+        _, above = np.unique(level >> BITS, return_inverse=True)
+        seen = n > 0
+        followers = _sums(above[seen], np.ones(seen.sum()), above.max() + 1)
+        # What the next shorter context counts for the followers that this one rules out.
+        ruled_out = _sums(above[seen], hits[k - 1][first][seen], len(followers))
+        hits[k], nodes[k] = n[at], tuple(x[above[at]] for x in (_sums(above, n, len(followers)), followers, ruled_out))
+    nodes[1] = tuple(x[before] for x in (pairs.sum(1), (pairs > 0).sum(1), (pairs > 0) @ single))
+    nodes[0] = tuple(np.full(len(keys), x) for x in (single.sum(), (single > 0).sum(), 0))
+
+    value, done = np.zeros(len(keys)), np.zeros(len(keys), bool)
+    out_n = out_q = np.zeros(len(keys), np.int64)
+    for k in range(order, -1, -1):
+        n, followers, ruled_out = nodes[k]
+        total, fresh, hit = n - out_n, followers - out_q, hits[k] > 0
+        pays = ~done & (n > 0) & (total > 0)
+        value[pays] += np.log10((np.where(hit, hits[k] - 0.5, fresh / 2)[pays]) / total[pays])
+        done |= hit
+        out_n, out_q = ruled_out, followers
+    return np.where(done, value, value - np.log10(max(END + 1 - (single > 0).sum(), 1)))
+
+
+def _part_values(order: int, pairs, tokens: int, distinct: int):
+    def values(part: pa.Table) -> pa.Table:
+        """The values of a part's keys, for each bucket in the order of its own keys."""
+        out = {"part": part["part"], "bucket": part["bucket"]}
+        for name in ("gram", "word"):
+            own = [np.frombuffer(x.as_py(), np.int64) for x in part[f"{name}s"]]
+            keys, uses = counted(own, [np.frombuffer(x.as_py(), np.int32) for x in part[f"{name}_uses"]])
+            if name == "gram":
+                found = gram_values(keys, uses, pairs.value, order) if len(keys) else np.zeros(0)
+            else:  # the sign tells known words from unknown ones
+                found = np.log10((uses + 1) / (tokens + distinct + 1)) * np.where(uses > 0, 1, -1)
+            out[f"{name}s"] = pa.array([found[np.searchsorted(keys, x)].astype(np.float32 if name == "gram" else np.float64).tobytes() for x in own], pa.binary())
+        return pa.table(out)
+
+    return values
+
+
+def _score_bucket(order: int, parts: int, train_tokens: int):
     def scored(docs: pa.Table, values: pa.Table) -> pa.Table:
         """Adds up the values of each text's keys."""
-        tables = {}
-        for kind in (GRAM, WORD):
-            own = values.filter(pa.array(values["kind"].to_numpy() == kind))
-            keys = own["key"].to_numpy()
-            rank = np.argsort(keys)
-            tables[kind] = keys[rank], own["value"].to_numpy()[rank], own["known"].to_numpy()[rank]
+        texts = [x.as_py() for x in docs["text"]]
+        tables, rank = [], np.argsort(values["part"].to_numpy())
+        for name, kind, (keys, _) in zip(("grams", "words"), (np.float32, np.float64), _bucket_keys(texts, order, np.zeros(len(texts), bool)) if texts else ()):
+            own = np.zeros(len(keys))
+            own[_key_order(keys, parts, name == "grams")[0]] = np.frombuffer(b"".join(values[name][int(i)].as_py() for i in rank), kind)
+            tables.append((keys, own))
         sums = []
-        for texts in blocks(normal(x.as_py()) for x in docs["text"]):
-            keys, bounds = _grams(texts, order)
-            known_keys, value, _ = tables[GRAM]
+        for block in blocks(normal(x) for x in texts):
+            keys, bounds = _grams(block, order)
             distinct, at = np.unique(keys, return_inverse=True)
-            score = np.add.reduceat(value[np.searchsorted(known_keys, distinct)][at], bounds[:-1])
-            words = Words(texts)
-            known_keys, value, known = tables[WORD]
-            at = np.searchsorted(known_keys, words.hashes.view(np.int64))
-            end = np.searchsorted(known_keys, END_WORD)
-            base = np.concatenate(([0.0], np.cumsum(value[at])))[words.bounds]
-            seen = np.concatenate(([0], np.cumsum(known[at])))[words.bounds]
-            sums.append((np.diff(words.bounds) + 1, np.diff(seen) + known[end], np.diff(base) + value[end], score))
+            score = np.add.reduceat(tables[0][1][np.searchsorted(tables[0][0], distinct)][at], bounds[:-1])
+            words, (known_keys, value) = Words(block), tables[1]
+            at, end = np.searchsorted(known_keys, words.hashes.view(np.int64)), value[np.searchsorted(known_keys, END_WORD)]
+            base = np.concatenate(([0.0], np.cumsum(-np.abs(value[at]))))[words.bounds]
+            seen = np.concatenate(([0], np.cumsum(value[at] < 0)))[words.bounds]
+            sums.append((np.diff(words.bounds) + 1, np.diff(seen) + (end < 0), np.diff(base) - abs(end), score))
         tokens, seen, base, score = (np.concatenate(x) for x in zip(*sums)) if sums else (np.zeros(0),) * 4
         return pa.table(
             {
@@ -117,62 +190,20 @@ def _score_bucket(order: int, train_tokens: int):
     return scored
 
 
-def gram_scores(grams: DataFrame, order: int) -> DataFrame:
-    """The log10 probability of the last symbol of each key after the symbols before it.
-
-    ``grams`` has each key once with its number of uses in training texts, 0 for keys
-    that only other texts use. Probabilities of all symbols after a context add up to 1.
-    """
-    levels, nodes = [], []
-    for k in range(order + 1):
-        # The followers that a context of k symbols has seen, and what the context itself holds.
-        key = F.col("key").bitwiseAND((1 << (BITS * (k + 1))) - 1).alias("key")
-        levels.append(grams.where("uses > 0").groupBy(key).agg(F.sum("uses").alias("n")))
-        context = F.shiftright("key", BITS).alias("context")
-        if k == 0:
-            nodes.append(levels[0].groupBy(context).agg(F.sum("n").alias("n"), F.count("*").alias("q"), F.lit(0).alias("lower_n"), F.lit(0).alias("lower_q")))
-            continue
-        # 'lower' sums, in the next shorter context, the followers that this one rules out.
-        shorter = levels[k - 1].select(F.col("key").alias("short"), F.col("n").alias("short_n"))
-        with_shorter = levels[k].withColumn("short", F.col("key").bitwiseAND((1 << (BITS * k)) - 1)).join(shorter, "short")
-        nodes.append(
-            with_shorter.groupBy(context).agg(
-                F.sum("n").alias("n"), F.count("*").alias("q"), F.sum("short_n").alias("lower_n"), F.count("*").alias("lower_q")
-            )
-        )
-    state = grams.select("key", F.lit(0.0).alias("value"), F.lit(False).alias("done"), F.lit(0).cast("long").alias("out_n"), F.lit(0).cast("long").alias("out_q"))
-    for k in range(order, -1, -1):
-        short = F.col("key").bitwiseAND((1 << (BITS * (k + 1))) - 1)
-        level = levels[k].select(F.col("key").alias("at"), F.col("n").alias("hits"))
-        node = nodes[k].withColumnRenamed("context", "above")
-        if k < 2:  # at most 258 symbols, or pairs of them
-            level, node = F.broadcast(level), F.broadcast(node)
-        total, fresh = F.col("n") - F.col("out_n"), F.col("q") - F.col("out_q")
-        chance = F.coalesce(F.col("hits") - 0.5, fresh / 2) / total
-        pay = F.when(F.col("done") | F.col("n").isNull() | (total == 0), 0.0).otherwise(F.log10(chance))
-        state = (
-            state.withColumn("at", short)
-            .withColumn("above", F.shiftright("at", BITS))
-            .join(level, "at", "left")
-            .join(node, "above", "left")
-            .select(
-                "key",
-                (F.col("value") + pay).alias("value"),
-                (F.col("done") | F.col("hits").isNotNull()).alias("done"),
-                F.coalesce("lower_n", F.lit(0)).alias("out_n"),
-                F.coalesce("lower_q", F.lit(0)).alias("out_q"),
-            )
-        )
-    symbols = F.broadcast(levels[0].agg(F.count("*").alias("symbols")))  # one row
-    never = -F.log10(F.greatest(F.lit(END + 1) - F.col("symbols"), F.lit(1)))
-    return state.crossJoin(symbols).select("key", F.when(F.col("done"), F.col("value")).otherwise(F.col("value") + never).alias("value"))
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of training texts and their uses, the ends of texts included."""
+    for batch in batches:
+        found = [Words(block) for block in blocks(normal(x.as_py()) for x in batch.column(0))]
+        keys = [*(x.hashes.view(np.int64) for x in found), np.full(len(batch), END_WORD)]
+        words, uses = counted(keys, [np.ones(len(x), np.int64) for x in keys])
+        yield pa.record_batch({"word": pa.array(words), "uses": pa.array(uses)})
 
 
-def in_buckets(rows: DataFrame) -> DataFrame:
-    """Deals texts into buckets of a bounded size, at least one for each core; only a longer text exceeds it."""
+def in_buckets(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Deals texts into buckets of a bounded size, at least one for each core, and returns their number; only a longer text exceeds the size."""
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(rows.sparkSession.sparkContext.defaultParallelism, size // BUCKET_BYTES + 1)
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int"))
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int")), buckets
 
 
 def score_documents(docs: DataFrame, held_out, order: int = 5) -> DataFrame:
@@ -184,13 +215,19 @@ def score_documents(docs: DataFrame, held_out, order: int = 5) -> DataFrame:
     A null or empty text has only the end token. Rows that repeat an identifier are
     scored one by one. Without any training text every symbol is equally likely.
     """
-    rows = in_buckets(docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    used = written(rows.groupBy("bucket").applyInArrow(_used_keys(order), "bucket int, kind int, key long, uses long"), "used_keys")
-    totals = written(used.groupBy("kind", "key").agg(F.sum("uses").alias("uses")), "key_counts")
-    words = totals.where(f"kind = {WORD}")
-    tokens, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
-    base = words.select("kind", "key", F.log10((F.col("uses") + 1) / F.lit(tokens + distinct + 1)).alias("value"), (F.col("uses") > 0).cast("int").alias("known"))
-    model = gram_scores(totals.where(f"kind = {GRAM}"), order).select(F.lit(GRAM).alias("kind"), "key", "value", F.lit(0).alias("known"))
-    values = used.select("bucket", "kind", "key").join(written(base.unionByName(model), "key_values"), ["kind", "key"])
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    learnt = rows.where("not held_out").select("text")
+    words = learnt.mapInArrow(_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    tokens, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+    found = learnt.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # SYMBOLS**2 at most
+    pairs = np.zeros(SYMBOLS * SYMBOLS, np.int64)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+
+    rows, buckets = in_buckets(rows)
+    parts = min(max(buckets, 64), MOST_PARTS)
+    used = rows.groupBy("bucket").applyInArrow(_used_keys(order, parts), KEYS)
+    shared = spark.sparkContext.broadcast(pairs.reshape(SYMBOLS, SYMBOLS))
+    values = used.groupBy("part").applyInArrow(_part_values(order, shared, tokens, distinct), VALUES)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(_score_bucket(order, tokens), schema)
+    return rows.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(_score_bucket(order, parts, tokens), schema)

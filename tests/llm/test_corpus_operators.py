@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -84,14 +85,38 @@ def test_url_rules_and_terms(spark):
         assert (row.judged.host, row.judged.path, row.judged.rule, row.judged.verdict) == cases[row.url]
 
 
-def test_ppm_probabilities_add_up_to_one(spark):
-    keys = Counter(ppm._grams([b"ab ab. abc", b"abra cadabra", b""], 2)[0].tolist())
-    contexts = {key >> ppm.BITS for key in keys} | {ord("z") << ppm.BITS | ord("b")}
-    rows = [(c << ppm.BITS | s, keys[c << ppm.BITS | s]) for c in contexts for s in range(257)]
-    sums = Counter()
-    for row in ppm.gram_scores(spark.createDataFrame(rows, "key long, uses long"), 2).collect():
-        sums[row.key >> ppm.BITS] += 10**row.value
-    assert all(abs(x - 1) < 1e-9 for x in sums.values()) and len(sums) == len(contexts)
+def ppm_log(counts, symbol, context):
+    """The probability of a symbol after a context, by escapes to ever shorter contexts; ``counts`` has the followers of each."""
+    ruled_out, total = set(), 0.0
+    for k in range(len(context), -1, -1):
+        seen = counts.get(context[len(context) - k :], {})
+        left = {s: n for s, n in seen.items() if s not in ruled_out}
+        size = sum(left.values())
+        if symbol in left:
+            return total + np.log10((left[symbol] - 0.5) / size)
+        if size:
+            total += np.log10(len(left) / 2 / size)
+        ruled_out = set(seen)
+    return total - np.log10(max(ppm.END + 1 - len(counts.get((), {})), 1))
+
+
+@pytest.mark.parametrize("order", [2, 5])
+def test_ppm_scores_equal_direct_prediction(spark, docs, order):
+    texts = [(r.doc_id, b" ".join((r.text or "").encode().lower().split())) for r in docs.collect()]
+    symbols = [(i, (ppm.START,) * order + tuple(text) + (ppm.END,)) for i, text in texts]
+    counts = {}
+    for i, text in symbols:
+        if i is None or i % 4 != 1:
+            for at in range(order, len(text)):
+                for k in range(order + 1):
+                    counts.setdefault(text[at - k : at], Counter())[text[at]] += 1
+    log = cache(lambda symbol, context: ppm_log(counts, symbol, context))
+    expected = sorted(sum(log(text[at], text[at - order : at]) for at in range(order, len(text))) for _, text in symbols)
+    got = sorted(r.score for r in ppm.score_documents(docs, F.col("doc_id") % 4 == 1, order).collect())
+    assert got == pytest.approx(expected, rel=1e-6)
+    for context in [*counts][:: max(1, len(counts) // 50)]:
+        whole = (ppm.START,) * (order - len(context)) + context
+        assert sum(10 ** ppm_log(counts, s, whole) for s in range(257)) == pytest.approx(1)
 
 
 def test_word_scores(docs):
@@ -107,7 +132,7 @@ def test_word_scores(docs):
 
 def test_buckets_follow_the_length_of_texts(spark, docs, monkeypatch):
     texts = spark.range(400).selectExpr("id AS doc_id", "CAST(repeat('word ', 100) AS BINARY) AS text")
-    count = lambda rows: ppm.in_buckets(rows).select("bucket").distinct().count()
+    count = lambda rows: ppm.in_buckets(rows)[0].select("bucket").distinct().count()
     assert count(texts) > 1 or spark.sparkContext.defaultParallelism == 1
     monkeypatch.setattr(ppm, "BUCKET_BYTES", 2_000)
     assert count(texts) > 50
