@@ -1,9 +1,10 @@
 """Removes lines that nearly repeat another line anywhere in a corpus.
 
-A line is the set of its shingles of five characters. One hash per shingle fills the
-bins of a MinHash signature; lines that agree in all bins of a band meet, and pairs
-that meet are verified on their actual shingles. Lines linked this way, directly or
-through others, form a group, and the first line of each group stays.
+A line is the set of its shingles of five characters. The smallest values that a hundred
+hash functions take over these shingles are its MinHash signature; lines that agree in all
+bins of a band meet, and pairs that meet are verified on their actual shingles. Lines
+linked this way, directly or through others, form a group, and the first line of each
+group stays.
 
 With 20 bands of 5 bins, a pair with 80 % of its shingles in common meets with a
 probability above 0.999.
@@ -12,6 +13,7 @@ probability above 0.999.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,93 +21,134 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.similar_sets import KEYS, SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, passes, set_rows
+from catprism.llm.components import connected_components
+from catprism.llm.similar_sets import KEYS, SETS_PER_BUCKET, centered_pairs, joined_components, key_groups, key_rows, parity_cells, passes, row_filter, separate_pairs
 from catprism.llm.tables import written
-from catprism.llm.text_kernels import SpanHasher, blocks, distinct, mix, normal, slices
+from catprism.llm.text_kernels import blocks, distinct, mix, slices
 
 WIDTH, BANDS, BINS_PER_BAND = 5, 20, 5
 CELL_LONGS = 8
 LINES_PER_DOCUMENT = 8  # only scales the number of buckets
 VALUE_BITS = 44
-SPREAD = 2654435761  # tells the lines of a document apart in a filter of lines
+SIGNED_BYTES = 1 << 16  # of lines signed at once: their arrays fit a core's cache
+_FACTORS = mix(np.arange(1, BANDS * BINS_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_ODD = mix(np.arange(1001, 1003, dtype=np.uint64)) | np.uint64(1)
+
+
+def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every character shingle of normal, non-empty lines, repeated ones too, and their number for each line."""
+    gap = "\n" * WIDTH  # fills up the shingle of a short line
+    text = b"\n\n\n\n\n".join(lines).decode("utf-8", "replace") + gap
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    ends = np.flatnonzero(chars == 10)[::WIDTH]
+    starts = np.concatenate(([0], ends[:-1] + WIDTH))
+    a, b, c, d, e = (chars[i : len(chars) - WIDTH + 1 + i] for i in range(WIDTH))
+    hashes = mix((a | b << np.uint64(21) | c << np.uint64(42)) * _ODD[0] + (d | e << np.uint64(21)) * _ODD[1])
+    counts = np.maximum(ends - starts - WIDTH + 1, 1)
+    edges = np.zeros(len(hashes) + 1, np.int8)
+    edges[starts] = 1
+    edges[starts + counts] = -1
+    return hashes[np.cumsum(edges[:-1], dtype=np.int8).view(bool)], counts
 
 
 def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct character shingles of normal, non-empty lines, one line after the other, and their number for each line."""
-    data = np.frombuffer(b"\n".join(lines) + b"\n", np.uint8)
-    chars = np.flatnonzero((data & 0xC0) != 0x80)  # where a character starts
-    ends = np.flatnonzero(data[chars] == 10)
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    counts = np.maximum(ends - starts - WIDTH + 1, 1)
-    line = np.repeat(np.arange(len(lines)), counts)
-    first = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    last = np.minimum(first + WIDTH, ends[line])
-    hashes = SpanHasher(data)(chars[first], chars[last]) >> np.uint64(64 - VALUE_BITS)
-    pairs = distinct(line.astype(np.uint64) << np.uint64(VALUE_BITS) | hashes)
-    return pairs & np.uint64((1 << VALUE_BITS) - 1), np.bincount((pairs >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(lines))
-
-
-def band_keys(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of band keys for each set. An empty bin takes the value of the next filled one, marked by the distance."""
-    bins = BANDS * BINS_PER_BAND
-    hashes = mix(elements)
-    signature = np.full(len(sizes) * bins, np.iinfo(np.uint64).max)
-    np.minimum.at(signature, np.repeat(np.arange(len(sizes)), sizes) * bins + (hashes % np.uint64(bins)).astype(np.int64), hashes >> np.uint64(8))
-    signature = signature.reshape(len(sizes), bins)
-    empty = signature == np.iinfo(np.uint64).max
-    place = np.where(np.concatenate((empty, empty), 1), 2 * bins, np.arange(2 * bins))
-    following = np.minimum.accumulate(place[:, ::-1], 1)[:, ::-1][:, :bins]
-    filled = np.take_along_axis(signature, following % bins, 1) + (following - np.arange(bins)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    keys = np.zeros((len(sizes), BANDS), np.uint64)
-    for i in range(BINS_PER_BAND):
-        keys = mix(keys + filled[:, i::BINS_PER_BAND] + np.uint64(i))
-    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-
-
-def _lines(text: bytes | None) -> Iterator[tuple[int, bytes]]:
-    for place, line in enumerate((text or b"").split(b"\n")):
-        if line := normal(line):
-            yield place, line
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each line below the number of the line, in order, and their number for each line."""
+    hashes, counts = shingle_hashes(lines)
+    found = distinct(np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(VALUE_BITS), counts) | hashes >> np.uint64(64 - VALUE_BITS))
+    return found, np.bincount((found >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(lines))
+
+
+def band_keys(lines: list[bytes]) -> np.ndarray:
+    """One row of band keys for each line."""
+    hashes, counts = shingle_hashes(lines)
+    values, starts = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
+    scaled, keys = np.empty_like(values), np.zeros((BANDS, len(lines)), np.uint64)
+    for i, factor in enumerate(_FACTORS):
+        smallest = np.minimum.reduceat(np.multiply(values, factor, out=scaled), starts)
+        keys[i // BINS_PER_BAND] = keys[i // BINS_PER_BAND] * _ODD[0] + smallest
+    return mix(keys.T + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def similar(first: list[bytes], second: list[bytes], share: int) -> np.ndarray:
+    """Whether the lines at the same place of both lists have ``share`` hundredths of all their shingles in common."""
+    (a, sizes_a), (b, sizes_b) = line_shingles(first), line_shingles(second)
+    both = np.sort(np.concatenate((a, b)), kind="stable")
+    common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(first))
+    return common * 100 >= (sizes_a + sizes_b - common) * share
+
+
+def _lines(text: pa.Scalar) -> Iterator[tuple[int, int, bytes]]:
+    """Place, identifier and content of every line with a word: lower case (A-Z) with single spaces."""
+    for place, line in enumerate((text.as_py() or b"").lower().split(b"\n")):
+        if line := b" ".join(line.split()):
+            yield place, int.from_bytes(blake2b(line, digest_size=8).digest(), "little", signed=True), line
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [(row, place, line) for row, text in zip(batch.column(0).to_pylist(), batch.column(1)) for place, line in _lines(text.as_py())]
-        at = 0
-        for lines in blocks(line for *_, line in found):
-            elements, sizes = line_shingles(lines)
-            rows, places, _ = zip(*found[at : at + len(lines)])
-            yield set_rows(rows, places, element_sum(elements, sizes), sizes, parity_cells(elements, sizes, CELL_LONGS))
-            at += len(lines)
+        found = [(i, place, name) for i, text in enumerate(batch.column("text")) for place, name, _ in _lines(text)]
+        at, places, names = (np.array(x, np.int64) for x in (zip(*found) if found else ((), (), ())))
+        rows = batch.select(["row", "doc_id"]).take(pa.array(at))
+        yield pa.record_batch([*rows.columns, pa.array(places.astype(np.int32)), pa.array(names)], ["row", "doc_id", "line_no", "id"])
 
 
 def _keys(buckets: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = []
-            for lines in blocks(line for text in batch.column(1) for _, line in _lines(text.as_py())):
-                elements, sizes = line_shingles(lines)
-                names, one = np.unique(element_sum(elements, sizes), return_index=True)
-                found.append((band_keys(elements, sizes)[one].reshape(-1), np.repeat(names, BANDS)))
-            if found:
-                yield from key_rows(*map(np.concatenate, zip(*found)), buckets)
+            lines = {name: line for text in batch.column("text") for _, name, line in _lines(text)}
+            if lines:
+                found = np.concatenate([band_keys(block) for block in blocks(lines.values(), SIGNED_BYTES)])
+                yield from key_rows(found.reshape(-1), np.repeat(np.fromiter(lines, np.int64, len(lines)), BANDS), buckets)
 
     return keys
 
 
-def _elements(filter_: Broadcast[np.ndarray]):
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(filter_: Broadcast[np.ndarray]):
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            places = [(row, place, line) for row, text in zip(batch.column(0).to_pylist(), batch.column(1)) for place, line in _lines(text.as_py())]
-            rows, lines_no = (np.array([x[i] for x in places], np.int64) for i in (0, 1))
-            wanted = passes(filter_.value, rows ^ (lines_no * SPREAD))
-            for lines in blocks(line for (*_, line), use in zip(places, wanted) if use):
-                values, sizes = line_shingles(lines)
-                offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
-                yield pa.record_batch({"id": pa.array(element_sum(values, sizes)), "elements": lists})
+            lines = {name: line for text in batch.column("text") for _, name, line in _lines(text)}
+            found = pa.record_batch({"id": pa.array(lines, pa.int64()), "line": pa.array(lines.values(), pa.binary())})
+            yield found.filter(pa.array(passes(filter_.value, found["id"].to_numpy())))
+
+    return contents
+
+
+def _links(share: int):
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            at = 0
+            for first in blocks(x.as_py() for x in batch.column("x")):
+                part = batch.slice(at, len(first))
+                yield part.select(["a", "b"]).filter(pa.array(similar(first, part.column("y").to_pylist(), share)))
+                at += len(first)
+
+    return links
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        at = 0
+        for lines in blocks(x.as_py() for x in batch.column("line")):
+            found, sizes = line_shingles(lines)
+            cells = parity_cells(found & np.uint64((1 << VALUE_BITS) - 1), sizes, CELL_LONGS)
+            yield pa.record_batch({"id": batch.column("id").slice(at, len(lines)), "size": pa.array(sizes, pa.int32()), "cells": cells})
+            at += len(lines)
+
+
+def _linked_lines(texts: DataFrame, buckets: int, share: int) -> DataFrame:
+    """id and root of every line that is linked with a different one."""
+    members = key_groups(texts.mapInArrow(_keys(buckets), KEYS))
+    used = texts.sparkSession.sparkContext.broadcast(row_filter(members.select(F.col("id").alias("row"))))
+    lines = texts.mapInArrow(_contents(used), "id long, line binary").join(members.select("id").distinct(), "id", "left_semi")
+    lines = written(lines.dropDuplicates(["id"]), "grouped_lines")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        first, second = (lines.select(F.col("id").alias(a), F.col("line").alias(x)) for a, x in ("ax", "by"))
+        return written(pairs.join(first, "a").join(second, "b").mapInArrow(_links(share), "a long, b long"), "links")
 
-    return elements
+    roots = connected_components(verified(centered_pairs(members)))
+    sets = lines.mapInArrow(_fingerprints, "id long, size int, cells array<long>")
+    return joined_components(roots, verified(separate_pairs(members, roots, sets, share)))
 
 
 def line_groups(docs: DataFrame, share: int = 80) -> DataFrame:
@@ -116,20 +159,13 @@ def line_groups(docs: DataFrame, share: int = 80) -> DataFrame:
     characters is one shingle. The line with the smallest (doc_id, line_no) of a group is
     kept, a null doc_id before all others; rows that repeat it with the same text keep it too.
     """
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    buckets = rows.count() * LINES_PER_DOCUMENT // SETS_PER_BUCKET + 1
-    texts = rows.select("row", "text")
-    table = written(texts.mapInArrow(_sets, SETS), "line_sets")
-
-    def elements(filter_: np.ndarray) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(filter_)
-        return texts.mapInArrow(_elements(shared), "id long, elements array<long>")
-
-    lines = table.withColumn("row", F.col("row").bitwiseXOR(F.col("place") * F.lit(SPREAD)))
-    roots = linked_components(texts.mapInArrow(_keys(buckets), KEYS), lines, elements, share)
-    lines = table.select("row", "id", F.col("place").alias("line_no"))
-    lines = lines.join(rows.select("row", "doc_id").distinct(), "row").join(roots, "id", "left")
-    lines = written(lines.distinct().select("row", "doc_id", "line_no", F.coalesce("root", "id").alias("root")), "lines")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    buckets = docs.count() * LINES_PER_DOCUMENT // SETS_PER_BUCKET + 1
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = texts.mapInArrow(_places, f"row long, doc_id {kind}, line_no int, id long").distinct()
+    roots = _linked_lines(texts.select("text"), buckets, share)
+    lines = places.join(roots, "id", "left").select("row", "doc_id", "line_no", F.coalesce("root", "id").alias("root"))
+    lines = written(lines, "lines")
     first = lines.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("group_size"))
     return lines.join(first, "root").select(
         "row", "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), "group_size",

@@ -81,16 +81,16 @@ def key_rows(keys: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.Rec
     Groups within the batch are written out as such, and only their smallest set goes on
     to meet other batches, so a key that very many sets share is one entry for each batch.
     """
-    keys, ids, center, size = groups(keys, ids)
+    bucket = keys.view(np.uint64) % np.uint64(buckets)
+    # The bucket and 32 bits tell keys apart well enough, as every pair that meets is verified.
+    keys, ids, center, size = groups((bucket << np.uint64(32) | keys.view(np.uint64) >> np.uint64(32)).view(np.int64), ids)
     many = size > 1
     # Finished groups are dealt out evenly, whatever their key.
     yield _batch(int(many.sum()), bucket=pa.array(np.arange(many.sum()) % buckets, pa.int32()), key=pa.array(keys[many]), id=pa.array(ids[many]), center=pa.array(center[many]))
     keys, ids = keys[ids == center], ids[ids == center]
-    bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    ends = [*first[1:], len(order)]
-    packed = [[x[order[a:b]].tobytes() for a, b in zip(first, ends)] for x in (keys, ids)]
+    used, first = np.unique(keys >> 32, return_index=True)  # keys are in order, and so are their buckets
+    ends = [*first[1:], len(keys)]
+    packed = [[x[a:b].tobytes() for a, b in zip(first, ends)] for x in (keys.astype(np.uint32), ids)]
     yield _batch(len(used), bucket=pa.array(used, pa.int32()), keys=pa.array(packed[0], pa.binary()), ids=pa.array(packed[1], pa.binary()))
 
 
@@ -104,8 +104,8 @@ def _batch(rows: int, **columns: pa.Array) -> pa.RecordBatch:
 def _bucket_groups(bucket: pa.Table) -> pa.Table:
     """The groups that the packed keys of a bucket form, and those that came finished."""
     packed = bucket.select(["keys", "ids"]).drop_null()
-    keys, ids = (np.frombuffer(b"".join(x.as_py() for x in packed[name]), np.int64) for name in ("keys", "ids"))
-    keys, ids, center, size = groups(keys, ids)
+    keys, ids = (np.frombuffer(b"".join(x.as_py() for x in packed[name]), kind) for name, kind in (("keys", np.uint32), ("ids", np.int64)))
+    keys, ids, center, size = groups(keys.astype(np.int64) | bucket["bucket"][0].as_py() << 32, ids)
     met = pa.table({name: pa.array(x[size > 1], pa.int64()) for name, x in (("key", keys), ("id", ids), ("center", center))})
     return pa.concat_tables([met, bucket.select(["key", "id", "center"]).drop_null()])
 
@@ -133,6 +133,41 @@ def passes(filter_: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (filter_[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def key_groups(keys: DataFrame) -> DataFrame:
+    """key, id and center (the smallest identifier that was met) for every set that shares a key with another one."""
+    return written(keys.groupBy("bucket").applyInArrow(_bucket_groups, "key long, id long, center long"), "groups")
+
+
+def centered_pairs(members: DataFrame) -> DataFrame:
+    """Each set of a group with the center of the group, as a and b."""
+    return members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
+
+
+def separate_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """The pairs a and b that share a key, are in different components and may be similar.
+
+    Of two sets outside of the largest component of their group and of those outside and inside, none is left out.
+    ``sets`` has id, size and cells.
+    """
+    placed = members.select("key", "id").distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    content = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("content")
+    split = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), content)
+    # Copies share many keys, and most of their groups hold the same sets: one of these is enough.
+    split = split.where("n > 2 and low != high").dropDuplicates(["n", "content"]).select("key", "main")
+    listed = F.slice(F.array_sort(F.collect_set("key").over(Window.partitionBy("id"))), 1, KEYS_LISTED)
+    open_ = written(placed.join(split, "key").withColumn("keys", listed).join(sets, "id"), "open_groups")
+    a, b = open_.where("root != main").alias("s"), open_.alias("t")
+    apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
+    # Similar sets share many keys: a pair counts where it meets first. A key missing in the lists only repeats a pair.
+    earlier = F.array_min(F.array_intersect("s.keys", "t.keys")) < F.col("s.key")
+    return a.join(b, apart & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False))).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
+
+
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links. The roots stand for all links found before, so only the new ones take rounds."""
+    return connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
 def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.ndarray], DataFrame], share: int) -> DataFrame:
     """Components of the sets that have at least ``share`` hundredths of their union in common.
 
@@ -140,7 +175,7 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
     source rows and returns id and elements at least for the sets of these rows. Returns id
     and root for every set with a link.
     """
-    members = written(keys.groupBy("bucket").applyInArrow(_bucket_groups, "key long, id long, center long"), "groups")
+    members = key_groups(keys)
     used = members.select("id").distinct()
     sets = written(sets.select("id", "size", "cells", "row").join(used, "id", "left_semi").dropDuplicates(["id"]), "sets")
 
@@ -155,23 +190,9 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
         common = F.size(F.array_intersect("x", "y"))
         return written(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * share).select("a", "b"), "links")
 
-    stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     first = sets.select(F.col("id").alias("a"), F.struct("size", "cells").alias("s"))
     second = sets.select(F.col("id").alias("b"), F.struct("size", "cells").alias("t"))
-    links = verified(stars.join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b"))
+    links = verified(centered_pairs(members).join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b"))
 
     roots = connected_components(links)
-    placed = members.select("key", "id").distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    content = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("content")
-    split = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), content)
-    # Copies share many keys, and most of their groups hold the same sets: one of these is enough.
-    split = split.where("n > 2 and low != high").dropDuplicates(["n", "content"]).select("key", "main")
-    listed = F.slice(F.array_sort(F.collect_set("key").over(Window.partitionBy("id"))), 1, KEYS_LISTED)
-    open_ = written(placed.join(split, "key").withColumn("keys", listed).join(sets.drop("row"), "id"), "open_groups")
-    a, b = open_.where("root != main").alias("s"), open_.alias("t")
-    apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
-    # Similar sets share many keys: a pair counts where it meets first. A key missing in the lists only repeats a pair.
-    earlier = F.array_min(F.array_intersect("s.keys", "t.keys")) < F.col("s.key")
-    rest = a.join(b, apart & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False))).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
-    # The roots stand for all links found before, so only the new ones take rounds.
-    return connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(verified(rest)))
+    return joined_components(roots, verified(separate_pairs(members, roots, sets.drop("row"), share)))
