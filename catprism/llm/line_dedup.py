@@ -1,10 +1,10 @@
 """Removes lines that nearly repeat another line anywhere in a corpus.
 
-A line is the set of its shingles of five characters. The smallest values that a hundred
-hash functions take over these shingles are its MinHash signature; lines that agree in all
-bins of a band meet, and pairs that meet are verified on their actual shingles. Lines
-linked this way, directly or through others, form a group, and the first line of each
-group stays.
+A line is the set of its shingles of five characters. One hash per shingle fills the bins
+of a MinHash signature, and bins that stay empty borrow from others, each in an order of its
+own. Lines that agree in all bins of a band meet, and pairs that meet are verified on their
+actual shingles. Lines linked this way, directly or through others, form a group, and the
+first line of each group stays.
 
 With 20 bands of 5 bins, a pair with 80 % of its shingles in common meets with a
 probability above 0.999.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catprism.llm.components import connected_components
-from catprism.llm.similar_sets import KEYS, SETS_PER_BUCKET, centered_pairs, joined_components, key_groups, key_rows, parity_cells, passes, row_filter, separate_pairs
+from catprism.llm.similar_sets import KEYS, SETS_PER_BUCKET, centered_pairs, joined_components, key_groups, key_rows, parity_cells, passes, possible_pairs, row_filter, separate_pairs
 from catprism.llm.tables import written
 from catprism.llm.text_kernels import blocks, distinct, mix, slices
 
@@ -31,7 +31,9 @@ CELL_LONGS = 8
 LINES_PER_DOCUMENT = 8  # only scales the number of buckets
 VALUE_BITS = 44
 SIGNED_BYTES = 1 << 16  # of lines signed at once: their arrays fit a core's cache
-_FACTORS = mix(np.arange(1, BANDS * BINS_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+BINS = BANDS * BINS_PER_BAND
+EMPTY = np.uint32(0xFFFFFFFF)
+_LENDERS = (mix(np.arange(1, 32 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(32, BINS)  # bins that an empty bin asks in turn
 _ODD = mix(np.arange(1001, 1003, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -61,12 +63,20 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def band_keys(lines: list[bytes]) -> np.ndarray:
     """One row of band keys for each line."""
     hashes, counts = shingle_hashes(lines)
-    values, starts = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
-    scaled, keys = np.empty_like(values), np.zeros((BANDS, len(lines)), np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        smallest = np.minimum.reduceat(np.multiply(values, factor, out=scaled), starts)
-        keys[i // BINS_PER_BAND] = keys[i // BINS_PER_BAND] * _ODD[0] + smallest
-    return mix(keys.T + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    signature = np.full(len(lines) * BINS, EMPTY)
+    place = np.repeat(np.arange(len(lines), dtype=np.uint64) * np.uint64(BINS), counts) + ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(BINS) >> np.uint64(32))
+    np.minimum.at(signature, place.view(np.int64), (hashes >> np.uint64(32)).astype(np.uint32))
+    filled = signature.copy()
+    empty = np.flatnonzero(signature == EMPTY)
+    for lenders in _LENDERS:
+        bins = empty % BINS
+        filled[empty] = signature[empty - bins + lenders[bins]]
+        empty = empty[filled[empty] == EMPTY]
+    filled[empty] = signature.reshape(-1, BINS).min(1)[empty // BINS]  # lines of very few shingles
+    filled, keys = filled.reshape(-1, BANDS, BINS_PER_BAND), np.zeros((len(lines), BANDS), np.uint64)
+    for i in range(BINS_PER_BAND):
+        keys = keys * _ODD[0] + filled[:, :, i]
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def similar(first: list[bytes], second: list[bytes], share: int) -> np.ndarray:
@@ -117,7 +127,7 @@ def _links(share: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             at = 0
-            for first in blocks(x.as_py() for x in batch.column("x")):
+            for first in blocks((x.as_py() for x in batch.column("x")), SIGNED_BYTES):
                 part = batch.slice(at, len(first))
                 yield part.select(["a", "b"]).filter(pa.array(similar(first, part.column("y").to_pylist(), share)))
                 at += len(first)
@@ -128,26 +138,39 @@ def _links(share: int):
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         at = 0
-        for lines in blocks(x.as_py() for x in batch.column("line")):
+        for lines in blocks((x.as_py() for x in batch.column("line")), SIGNED_BYTES):
             found, sizes = line_shingles(lines)
             cells = parity_cells(found & np.uint64((1 << VALUE_BITS) - 1), sizes, CELL_LONGS)
-            yield pa.record_batch({"id": batch.column("id").slice(at, len(lines)), "size": pa.array(sizes, pa.int32()), "cells": cells})
+            part = batch.slice(at, len(lines))
+            yield pa.record_batch([*part.columns, pa.array(sizes, pa.int32()), cells], ["id", "line", "size", "cells"])
             at += len(lines)
 
 
+def _named(filter_: Broadcast[np.ndarray]):
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(filter_.value, batch.column("id").to_numpy())))
+
+    return named
+
+
 def _linked_lines(texts: DataFrame, buckets: int, share: int) -> DataFrame:
     """id and root of every line that is linked with a different one."""
+    share_filter = lambda ids: texts.sparkSession.sparkContext.broadcast(row_filter(ids.withColumnRenamed("id", "row")))
     members = key_groups(texts.mapInArrow(_keys(buckets), KEYS))
-    used = texts.sparkSession.sparkContext.broadcast(row_filter(members.select(F.col("id").alias("row"))))
-    lines = texts.mapInArrow(_contents(used), "id long, line binary").join(members.select("id").distinct(), "id", "left_semi")
-    lines = written(lines.dropDuplicates(["id"]), "grouped_lines")
+    used = members.select("id").distinct()
+    lines = texts.mapInArrow(_contents(share_filter(used)), "id long, line binary").join(used, "id", "left_semi").dropDuplicates(["id"])
+    lines = written(lines.mapInArrow(_fingerprints, "id long, line binary, size int, cells array<long>"), "grouped_lines")
+    sets = lines.drop("line")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        first, second = (lines.select(F.col("id").alias(a), F.col("line").alias(x)) for a, x in ("ax", "by"))
+        pairs = written(pairs, "pairs")
+        needed = share_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        own = lines.select("id", "line").mapInArrow(_named(needed), "id long, line binary")
+        first, second = (own.select(F.col("id").alias(a), F.col("line").alias(x)) for a, x in ("ax", "by"))
         return written(pairs.join(first, "a").join(second, "b").mapInArrow(_links(share), "a long, b long"), "links")
 
-    roots = connected_components(verified(centered_pairs(members)))
-    sets = lines.mapInArrow(_fingerprints, "id long, size int, cells array<long>")
+    roots = connected_components(verified(possible_pairs(centered_pairs(members), sets, share)))
     return joined_components(roots, verified(separate_pairs(members, roots, sets, share)))
 
 

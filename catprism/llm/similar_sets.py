@@ -143,6 +143,13 @@ def centered_pairs(members: DataFrame) -> DataFrame:
     return members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
 
 
+def possible_pairs(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """The pairs that sizes and fingerprints don't rule out."""
+    first = sets.select(F.col("id").alias("a"), F.struct("size", "cells").alias("s"))
+    second = sets.select(F.col("id").alias("b"), F.struct("size", "cells").alias("t"))
+    return pairs.join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b")
+
+
 def separate_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     """The pairs a and b that share a key, are in different components and may be similar.
 
@@ -190,9 +197,5 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
         common = F.size(F.array_intersect("x", "y"))
         return written(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * share).select("a", "b"), "links")
 
-    first = sets.select(F.col("id").alias("a"), F.struct("size", "cells").alias("s"))
-    second = sets.select(F.col("id").alias("b"), F.struct("size", "cells").alias("t"))
-    links = verified(centered_pairs(members).join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b"))
-
-    roots = connected_components(links)
+    roots = connected_components(verified(possible_pairs(centered_pairs(members), sets, share)))
     return joined_components(roots, verified(separate_pairs(members, roots, sets.drop("row"), share)))
