@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Removes the shuffle files of a query when it ends. Spark otherwise keeps them until the JVM collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that ``kept`` wrote
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -48,10 +53,28 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from the files: they read only the columns they need, Spark knows
     the table's size when it plans a join, and a lost executor costs only its own tasks.
+    Nothing reads the shuffles behind the table again, so their files go at once.
+    """
+    spark, path = df.sparkSession, job_dir(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Empties tables that ``kept`` returned, to free their space in the shared folder.
+
+    Only for tables whose every reader has been written itself: a later read, also one
+    that makes up for a lost executor, would miss the rows.
     """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for table in tables:
+        table.sparkSession.range(0, numPartitions=1).write.mode("overwrite").parquet(_folders.pop(table))
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
