@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catprism.llm.tables import written
+from catprism.sources.tables import kept
 
 #: Strings that chat models read as control tokens; none may survive inside a text.
 CONTROL = ("<|", "|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -68,7 +68,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         F.struct("tree_id", "message_id").alias("at"),
         F.when(F.col("parent_id").isNotNull(), F.struct("tree_id", F.col("parent_id").alias("message_id"))).alias("up"),
     )
-    jump = written(nodes.join(nodes.select(F.col("at").alias("up")).distinct(), "up", "left_semi"), "replies")
+    jump = kept(nodes.join(nodes.select(F.col("at").alias("up")).distinct(), "up", "left_semi"), "replies")
     leaves = nodes.join(jump.select(F.col("up").alias("at")).distinct(), "at", "left_anti")
     paths = leaves.select("at", F.col("at").alias("leaf"), F.lit(0).cast("long").alias("height"))
     roots = nodes.select("at").join(jump.select("at"), "at", "left_anti")
@@ -77,9 +77,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     for step in steps:
         # 'jump' leads 'step' replies up, and 'paths' holds all heights below 'step'.
         higher = paths.join(jump, "at").select(F.col("up").alias("at"), "leaf", (F.col("height") + step).alias("height"))
-        paths = written(paths.unionByName(higher), "paths")
+        paths = kept(paths.unionByName(higher), "paths")
         if step != steps[-1]:
-            jump = written(jump.join(jump.select(F.col("at").alias("up"), F.col("up").alias("next")), "up").select("at", F.col("next").alias("up")), "jumps")
+            jump = kept(jump.join(jump.select(F.col("at").alias("up"), F.col("up").alias("next")), "up").select("at", F.col("next").alias("up")), "jumps")
     return paths.join(paths.join(roots, "at", "left_semi").select("leaf"), "leaf", "left_semi")
 
 
@@ -95,7 +95,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned: str =
     """
     rows = messages.select("tree_id", "message_id", "parent_id", "role", "text", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     unique = rows.groupBy("tree_id", "message_id").agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("m"))
-    unique = written(unique.select("tree_id", "message_id", "m.*"), "messages")
+    unique = kept(unique.select("tree_id", "message_id", "m.*"), "messages")
     paths = reply_paths(unique)
     said = unique.select(F.struct("tree_id", "message_id").alias("at"), "role", "text", "score")
     branch = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), "leaf.message_id")

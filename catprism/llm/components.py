@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.tables import written
+from catprism.sources.tables import kept, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,15 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges with a null end are left out.
     """
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = written(edges.where("a != b").select(larger, smaller).distinct(), "edges")
+    edges = kept(edges.where("a != b").select(larger, smaller).distinct(), "edges")
     state = None
     while state != (state := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
-        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        before, around = edges, edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         edges = around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("root"))
         handed = edges.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b")
-        edges = written(handed.unionByName(least.withColumnRenamed("root", "b")).distinct(), "edges")
+        edges = kept(handed.unionByName(least.withColumnRenamed("root", "b")).distinct(), "edges")
+        release(before)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
     )

@@ -26,8 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catprism.llm.tables import written
 from catprism.llm.text_kernels import Words, blocks, distinct, normal, shingles
+from catprism.sources.tables import kept
 
 #: Everything but letters, digits and bytes beyond ASCII separates words.
 WORD_BYTES = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
@@ -204,12 +204,12 @@ def item_indexes(items: DataFrame) -> Iterator[tuple[ItemIndex, bool]]:
     raw = [F.col(x).cast("binary").alias(f"{x}_bytes") for x in ("question", "answer")]
     schema = "item_id long, question string, answer string, size long, words array<long>"
     items = items.select(F.col("item_id").cast("long"), "question", "answer", *raw).mapInArrow(_item_words, schema)
-    items = written(items, "benchmark_items")
+    items = kept(items, "benchmark_items")
     count, words, longest = items.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
     parts = -(-count // INDEX_ITEMS) or 1
     spread = items.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     if parts > 1:
-        spread = written(spread, "benchmark_words")
+        spread = kept(spread, "benchmark_words")
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
         used = spread.join(own.select(F.explode("words").alias("word")), "word", "left_semi") if parts > 1 else spread
@@ -232,7 +232,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, threshold: float =
         shared = docs.sparkSession.sparkContext.broadcast(index)
         part = _search(docs, shared, threshold, overlap)
         if not single:  # the next index takes the place of this one
-            part = written(part, "found_items")
+            part = kept(part, "found_items")
             shared.destroy()
         found = part if found is None else found.unionByName(part)
     return found

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catprism.llm.tables import written
 from catprism.sources.tables import job_dir
+from catprism.sources.tables import kept
 
 #: Vectors are multiplied by this before they are rounded down.
 SCALE = 256
@@ -224,15 +224,15 @@ def hard_negatives(rows: DataFrame, anchor: Column, positives: int = 5, negative
     usable = rows.select(F.col("id").cast("long").alias("id"), F.col("label").cast("long").alias("label"), F.col("vector").cast("array<double>").alias("vector"), F.coalesce(anchor, F.lit(False)).alias("anchor"))
     usable = usable.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull() & F.coalesce(finite, F.lit(False)))
     one = usable.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("own"), F.max("anchor").alias("anchor"))
-    usable = written(one.select("id", "own.label", "own.vector", "anchor"), "vectors")
+    usable = kept(one.select("id", "own.label", "own.vector", "anchor"), "vectors")
     width = max(1, usable.agg(F.max(F.size("vector"))).first()[0] or 0)
     sample = usable.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"].combine_chunks()
     vectors = _rounded(sample, width)
     references = choose_references(vectors[_lengths(vectors) < LONGEST])
-    placed = written(usable.mapInArrow(_places(references), "id long, label long, vector binary, anchor boolean, cell int, angle double"), "placed_vectors")
+    placed = kept(usable.mapInArrow(_places(references), "id long, label long, vector binary, anchor boolean, cell int, angle double"), "placed_vectors")
     # The identifier lets rows of the same direction go to several partitions.
     ordered = placed.repartitionByRange("cell", "angle", "id").sortWithinPartitions("cell", "angle", "id")
-    chunks = written(ordered.select("id", "label", "vector").mapInArrow(_chunks(references), CHUNKS), "vector_chunks")
+    chunks = kept(ordered.select("id", "label", "vector").mapInArrow(_chunks(references), CHUNKS), "vector_chunks")
 
     asked = placed.where("anchor").select("id", "label", "vector")
     blocks = asked.count() * 4 * width // ANCHOR_BYTES + 1

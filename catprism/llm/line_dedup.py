@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from catprism.llm.components import connected_components
 from catprism.llm.similar_sets import KEYS, SETS_PER_BUCKET, centered_pairs, joined_components, key_groups, key_rows, parity_cells, passes, possible_pairs, row_filter, separate_pairs
-from catprism.llm.tables import written
 from catprism.llm.text_kernels import blocks, distinct, mix, slices
+from catprism.sources.tables import kept, release
 
 WIDTH, BANDS, BINS_PER_BAND = 5, 20, 5
 CELL_LONGS = 8
@@ -160,18 +160,21 @@ def _linked_lines(texts: DataFrame, buckets: int, share: int) -> DataFrame:
     members = key_groups(texts.mapInArrow(_keys(buckets), KEYS))
     used = members.select("id").distinct()
     lines = texts.mapInArrow(_contents(share_filter(used)), "id long, line binary").join(used, "id", "left_semi").dropDuplicates(["id"])
-    lines = written(lines.mapInArrow(_fingerprints, "id long, line binary, size int, cells array<long>"), "grouped_lines")
+    lines = kept(lines.mapInArrow(_fingerprints, "id long, line binary, size int, cells array<long>"), "grouped_lines")
     sets = lines.drop("line")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
         needed = share_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
         own = lines.select("id", "line").mapInArrow(_named(needed), "id long, line binary")
         first, second = (own.select(F.col("id").alias(a), F.col("line").alias(x)) for a, x in ("ax", "by"))
-        return written(pairs.join(first, "a").join(second, "b").mapInArrow(_links(share), "a long, b long"), "links")
+        links = kept(pairs.join(first, "a").join(second, "b").mapInArrow(_links(share), "a long, b long"), "links")
+        release(pairs)
+        return links
 
     roots = connected_components(verified(possible_pairs(centered_pairs(members), sets, share)))
-    return joined_components(roots, verified(separate_pairs(members, roots, sets, share)))
+    links = verified(separate_pairs(members, roots, sets, share))
+    release(members, lines)
+    return joined_components(roots, links)
 
 
 def line_groups(docs: DataFrame, share: int = 80) -> DataFrame:
@@ -188,7 +191,7 @@ def line_groups(docs: DataFrame, share: int = 80) -> DataFrame:
     places = texts.mapInArrow(_places, f"row long, doc_id {kind}, line_no int, id long").distinct()
     roots = _linked_lines(texts.select("text"), buckets, share)
     lines = places.join(roots, "id", "left").select("row", "doc_id", "line_no", F.coalesce("root", "id").alias("root"))
-    lines = written(lines, "lines")
+    lines = kept(lines, "lines")
     first = lines.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("group_size"))
     return lines.join(first, "root").select(
         "row", "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), "group_size",

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catprism.llm.similar_sets import passes, row_filter
-from catprism.llm.tables import written
 from catprism.llm.text_kernels import blocks, mix, slices
+from catprism.sources.tables import kept
 
 RUNS = "lang string, phrase string, n long"
 UNKNOWN = "und"
@@ -226,7 +226,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
         dealt = runs.withColumn("part", part).repartition("part")
         counts = dealt.groupBy("part", "lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
         size = F.when(F.col("phrase") == "", 0).otherwise(width).alias("width")
-        counts = written(counts.where("phrase != '' OR n > 0").select("lang", "phrase", size, "n"), "phrases")
+        counts = kept(counts.where("phrase != '' OR n > 0").select("lang", "phrase", size, "n"), "phrases")
         found = found.unionByName(counts) if found else counts
         if width < longest:
             rows = counts.where(F.col("width") == width).select("lang", "phrase").mapInArrow(_hashed(width), "row long")

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catprism.llm.similar_sets import KEYS, SETS, SETS_PER_BUCKET, element_sum, key_rows, linked_components, parity_cells, passes, set_rows
-from catprism.llm.tables import written
 from catprism.llm.text_kernels import Words, blocks, mix, normal, shingles, slices
+from catprism.sources.tables import kept, release
 
 CELL_LONGS = 16
 #: Cost of comparing two fingerprints, in keys sent.
@@ -139,7 +139,7 @@ def document_components(docs: DataFrame, width: int = 5, share: int = 80) -> Dat
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     population = rows.count()
     texts = rows.select("row", "text")
-    table = written(texts.mapInArrow(_sets(width), SETS), "shingle_sets")
+    table = kept(texts.mapInArrow(_sets(width), SETS), "shingle_sets")
     keys = texts.mapInArrow(_keys(width, share, population, population // SETS_PER_BUCKET + 1), KEYS)
 
     def elements(filter_: np.ndarray) -> DataFrame:
@@ -149,7 +149,8 @@ def document_components(docs: DataFrame, width: int = 5, share: int = 80) -> Dat
     roots = linked_components(keys, table.where("size > 0"), elements, share)
     sets = table.groupBy("row").agg(F.first("id").alias("id"), F.first("size").cast("long").alias("n_shingles"))
     placed = rows.select("doc_id", "row").join(sets, "row").join(roots, "id", "left")
-    placed = written(placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "id")).alias("root")), "placed")
+    placed = kept(placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "id")).alias("root")), "placed")
+    release(table)
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     linked = placed.where("root is not null").join(smallest, "root")
     return linked.select("doc_id", "n_shingles", "component_id").unionByName(

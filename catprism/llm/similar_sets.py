@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catprism.llm.components import connected_components
-from catprism.llm.tables import written
 from catprism.llm.text_kernels import mix
+from catprism.sources.tables import kept, release
 
 #: Columns of sets. ``row`` tells which row of the source a set is from, and ``place`` where in it.
 SETS = "row long, place int, id long, size int, cells array<long>"
@@ -135,7 +135,7 @@ def passes(filter_: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def key_groups(keys: DataFrame) -> DataFrame:
     """key, id and center (the smallest identifier that was met) for every set that shares a key with another one."""
-    return written(keys.groupBy("bucket").applyInArrow(_bucket_groups, "key long, id long, center long"), "groups")
+    return kept(keys.groupBy("bucket").applyInArrow(_bucket_groups, "key long, id long, center long"), "groups")
 
 
 def centered_pairs(members: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     """The pairs that sizes and fingerprints don't rule out."""
     first = sets.select(F.col("id").alias("a"), F.struct("size", "cells").alias("s"))
     second = sets.select(F.col("id").alias("b"), F.struct("size", "cells").alias("t"))
-    return pairs.join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b")
+    return kept(pairs.join(first, "a").join(second, "b").where(_may_link("s", "t", share)).select("a", "b"), "pairs")
 
 
 def separate_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, share: int) -> DataFrame:
@@ -162,12 +162,15 @@ def separate_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, share:
     # Copies share many keys, and most of their groups hold the same sets: one of these is enough.
     split = split.where("n > 2 and low != high").dropDuplicates(["n", "content"]).select("key", "main")
     listed = F.slice(F.array_sort(F.collect_set("key").over(Window.partitionBy("id"))), 1, KEYS_LISTED)
-    open_ = written(placed.join(split, "key").withColumn("keys", listed).join(sets, "id"), "open_groups")
+    open_ = kept(placed.join(split, "key").withColumn("keys", listed).join(sets, "id"), "open_groups")
     a, b = open_.where("root != main").alias("s"), open_.alias("t")
     apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
     # Similar sets share many keys: a pair counts where it meets first. A key missing in the lists only repeats a pair.
     earlier = F.array_min(F.array_intersect("s.keys", "t.keys")) < F.col("s.key")
-    return a.join(b, apart & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False))).select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct()
+    met = a.join(b, apart & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False)))
+    pairs = kept(met.select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct(), "pairs")
+    release(open_)
+    return pairs
 
 
 def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -184,18 +187,21 @@ def linked_components(keys: DataFrame, sets: DataFrame, elements: Callable[[np.n
     """
     members = key_groups(keys)
     used = members.select("id").distinct()
-    sets = written(sets.select("id", "size", "cells", "row").join(used, "id", "left_semi").dropDuplicates(["id"]), "sets")
+    sets = kept(sets.select("id", "size", "cells", "row").join(used, "id", "left_semi").dropDuplicates(["id"]), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         rows = row_filter(sets.select("id", "row").join(needed, "id", "left_semi"))
-        own = written(elements(rows).join(needed, "id", "left_semi").dropDuplicates(["id"]), "elements")
+        own = kept(elements(rows).join(needed, "id", "left_semi").dropDuplicates(["id"]), "elements")
         both = pairs.join(own.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a").join(
             own.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b"
         )
         common = F.size(F.array_intersect("x", "y"))
-        return written(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * share).select("a", "b"), "links")
+        links = kept(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * share).select("a", "b"), "links")
+        release(pairs, own)
+        return links
 
     roots = connected_components(verified(possible_pairs(centered_pairs(members), sets, share)))
-    return joined_components(roots, verified(separate_pairs(members, roots, sets.drop("row"), share)))
+    links = verified(separate_pairs(members, roots, sets.drop("row"), share))
+    release(members, sets)
+    return joined_components(roots, links)

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catprism.llm.tables import written
+from catprism.sources.tables import kept
 
 BLANK = r"[\x20\x09-\x0D]"
 WINDOW = 5  # words of a repeated passage
@@ -94,12 +94,12 @@ def comparison_groups(rows: DataFrame, fits: Column, least: int = LEAST_TEXTS) -
 
     A null source counts with the small ones of its language, and a null language with the small languages.
     """
-    sources = written(rows.where(fits & F.col("lang").isNotNull()).groupBy("lang", "source").agg(F.count("*").alias("n")), "source_sizes")
+    sources = kept(rows.where(fits & F.col("lang").isNotNull()).groupBy("lang", "source").agg(F.count("*").alias("n")), "source_sizes")
     small = F.col("source").isNull() | (F.col("n") < least)
     langs = sources.where(small).groupBy("lang").agg(F.sum("n").alias("rest"))
     placed = sources.where(~small).select(F.to_json(F.struct("lang", "source")).alias("own"), F.lit(True).alias("large"))
     placed = placed.unionByName(langs.where(F.col("rest") >= least).select(F.to_json(F.struct("lang")).alias("own"), F.lit(True).alias("large")))
-    placed = written(placed, "large_groups")
+    placed = kept(placed, "large_groups")
     for name, columns in (("_source", ("lang", "source")), ("_lang", ("lang",))):
         rows = rows.withColumn(name, F.to_json(F.struct(*columns))).join(placed.select(F.col("own").alias(name), F.col("large").alias(f"{name}_large")), name, "left")
     group = F.when(F.col("source").isNotNull() & F.col("_source_large") & F.col("lang").isNotNull(), F.col("_source")).when(F.col("lang").isNotNull() & F.col("_lang_large"), F.col("_lang")).otherwise("{}")
@@ -146,12 +146,12 @@ def core_estimates(rows: DataFrame, features: list[str]) -> DataFrame:
     size = len(features)
     scale = CORE / _chi_square(size + 2, chi_square_quantile(size, CORE))
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, name in enumerate(features)]
-    first = written(rows.groupBy("group").agg(F.count("*").alias("n"), *_sums(features), *quartiles), "first_sums")
+    first = kept(rows.groupBy("group").agg(F.count("*").alias("n"), *_sums(features), *quartiles), "first_sums")
     spread = {f"s{i}": F.col(f"q{i}")[1] * F.col("n") for i in range(size)}
     width = lambda i: (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349
     spread |= {f"p{i}_{j}": (F.col(f"q{i}")[1] * F.col(f"q{j}")[1] + (F.pow(width(i), F.lit(2)) if i == j else 0)) * F.col("n") for i, j in _products(features)}
     starts = [first.withColumn("start", F.lit(0)), first.withColumns(spread | {"start": F.lit(1)})]
-    estimates = written(_estimates(starts[0].unionByName(starts[1]), features, scale), "estimates")
+    estimates = kept(_estimates(starts[0].unionByName(starts[1]), features, scale), "estimates")
     last = None
     for _ in range(STEPS):
         bin_ = F.floor(F.log2(squared_distance(features) + 1e-9) * BINS_PER_OCTAVE).alias("bin")
@@ -160,7 +160,7 @@ def core_estimates(rows: DataFrame, features: list[str]) -> DataFrame:
         nearer = F.sum("n").over(whole.orderBy("bin")) - F.col("n")
         core = binned.withColumn("inside", nearer < CORE * F.sum("n").over(whole)).where("inside")
         names = ["n", *(f"s{i}" for i in range(size)), *(f"p{i}_{j}" for i, j in _products(features))]
-        estimates = written(_estimates(core.groupBy("group", "start").agg(*(F.sum(x).alias(x) for x in names)), features, scale), "estimates")
+        estimates = kept(_estimates(core.groupBy("group", "start").agg(*(F.sum(x).alias(x) for x in names)), features, scale), "estimates")
         volume = estimates.agg(F.sum("size")).first()[0]
         if volume is None or last is not None and abs(last - volume) < 1e-9 * max(1, abs(volume)):
             break
@@ -179,12 +179,12 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """
     counts = text_counts(docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "text"))
     failed = ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed")
-    rows = written(counts.select("doc_id", "lang", "source", *COUNTS, failed, *(F.expr(x).alias(name) for name, x in STATISTICS.items())), "text_statistics")
-    rows = written(comparison_groups(rows, ~F.col("base_failed")), "grouped_statistics")
+    rows = kept(counts.select("doc_id", "lang", "source", *COUNTS, failed, *(F.expr(x).alias(name) for name, x in STATISTICS.items())), "text_statistics")
+    rows = kept(comparison_groups(rows, ~F.col("base_failed")), "grouped_statistics")
     features = [*STATISTICS]
     fitting = rows.where("not base_failed")
     sizes = fitting.groupBy("group").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
-    estimates = written(core_estimates(fitting, features).join(sizes, "group"), "core_estimates")
+    estimates = kept(core_estimates(fitting, features).join(sizes, "group"), "core_estimates")
     judged = rows.join(estimates, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance(features)))
     near = F.coalesce(F.col("distance") <= chi_square_quantile(len(features), 1 - ERROR), F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & near).alias("kept"), "distance")
