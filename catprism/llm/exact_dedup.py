@@ -1,26 +1,39 @@
 """Exact deduplication of whole texts with compressed radix tries.
 
-Rows are dealt out by the length and a hash of their text. Each partition is read
-in the order of these keys and adds the full byte strings to a Patricia trie whose
-terminal nodes hold the identifier that stays, so texts are compared byte by byte
-and a hash collision can't merge two of them. A finished length-and-hash key is a
-finished subtree: its owners have been written out by then, and it is let go, which
-bounds a partition's memory by the texts of one key.
+Rows are dealt out by the length and a hash of their text. Each partition adds the full
+byte strings, below their length and hash, to one Patricia trie. Its terminal nodes hold
+the identifier that stays and the identifiers and number of all copies, so texts are
+compared byte by byte and a hash collision can't merge two of them.
+
+A partition is read in the order of lengths and hashes. When its trie has grown to a
+limit, every subtree but the one in use is finished: its owners are written out and it is
+let go. Memory so stays bounded however many texts a partition has.
 
 Copies inside one batch of rows are folded together in the same way before the
 shuffle. A text that makes up a third of all rows so crosses the network once for
-each batch, not once for each copy.
+each batch, not once for each copy. Where a text has many copies, their identifiers don't
+follow it into its partition: they are spread evenly, and meet their owner in a join.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from catprism.sources.tables import kept
+
+#: Bytes that the trie of a partition may hold before finished subtrees are written out.
+TRIE_BYTES = 1 << 25
+#: Identifiers that a node, or a row before the shuffle, may hold.
+IDS_HELD = 64
+#: What a node takes besides its text.
+NODE_BYTES = 500
 
 
 class PatriciaTrie:
@@ -55,6 +68,15 @@ class PatriciaTrie:
             node.owner = owner
         return node.owner
 
+    def owners(self) -> Iterator:
+        """The owners of all terminal nodes."""
+        nodes = [self]
+        while nodes:
+            node = nodes.pop()
+            if node.owner is not None:
+                yield node.owner
+            nodes.extend(child for _, child in node.edges.values())
+
 
 def _shared(label: bytes, text: bytes, at: int) -> int:
     """Length of the common start of an edge's label and the text from a position; halves the range at each step."""
@@ -68,55 +90,94 @@ def _shared(label: bytes, text: bytes, at: int) -> int:
     return low
 
 
-FOLDED = "size bigint, hash bigint, top bigint, ids array<bigint>, text binary"
-OWNED = "ids array<bigint>, keep_id bigint, text_sha256 string"
-
-
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each different text of a batch, with the identifiers of its copies."""
-    for batch in batches:
-        trie, groups = PatriciaTrie(), []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = (text.as_py() or b"").lower()
-            group = trie.insert(text, len(groups))
-            if group == len(groups):
-                groups.append((text, []))
-            groups[group][1].append(doc_id)
-        del trie
-        texts = [text for text, _ in groups]
-        yield pa.record_batch(
-            {
-                "size": pa.array(map(len, texts), pa.int64()),
-                "hash": pa.array((xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in texts), pa.int64()),
-                "top": pa.array((max((i for i in ids if i is not None), default=None) for _, ids in groups), pa.int64()),
-                "ids": pa.array((ids for _, ids in groups), pa.list_(pa.int64())),
-                "text": pa.array(texts, pa.binary()),
-            }
-        )
-
-
-def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gives each row the owner of its text. Rows come by size, hash and falling identifier, so the first one owns."""
-    key, trie = None, PatriciaTrie()
-    for batch in batches:
-        owners = []
-        for size, content, top, text in zip(*(batch.column(i) for i in (0, 1, 2, 4))):
-            if (own := (size.as_py(), content.as_py())) != key:
-                key, trie = own, PatriciaTrie()
-            found = trie.insert(text.as_py(), owner := [top.as_py(), None])
-            if found is owner:
-                owner[1] = hashlib.sha256(text.as_py()).hexdigest()
-            owners.append(found)
-        yield pa.record_batch(
-            {
-                "ids": batch.column(3),
-                "keep_id": pa.array([x[0] for x in owners], pa.int64()),
-                "text_sha256": pa.array([x[1] for x in owners], pa.string()),
-            }
-        )
-
-
-def text_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+#: A row is either a text with its largest identifier and its copies, or (without a text) identifiers of one.
+FOLDED = pa.schema(
+    {"size": pa.int64(), "hash": pa.int64(), "top": pa.int64(), "copies": pa.int64(), "ids": pa.list_(pa.int64()), "text": pa.binary(), "text_sha256": pa.string()}
+)
+#: Without ids, a row is the owner of a text; without group_size, it has identifiers that still need theirs.
+OWNED = pa.schema({"ids": pa.list_(pa.int64()), "keep_id": pa.int64(), "group_size": pa.int64(), "text_sha256": pa.string()})
+
+
+def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, schema.types)], schema=schema)
+
+
+def _fold(ids_held: int):
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each different text of a batch, and one more for the identifiers of many copies."""
+        for batch in batches:
+            trie, groups = PatriciaTrie(), []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = (text.as_py() or b"").lower()
+                group = trie.insert(text, len(groups))
+                if group == len(groups):
+                    groups.append((text, []))
+                groups[group][1].append(doc_id)
+            del trie
+            rows = []
+            for text, ids in groups:
+                name, top = xxhash.xxh3_64_intdigest(text) - (1 << 63), max((i for i in ids if i is not None), default=None)
+                many = len(ids) > ids_held
+                rows.append((len(text), name, top, len(ids), None if many else ids, text, None))
+                if many:
+                    rows.append((-1, top, None, 0, ids, None, hashlib.sha256(text).hexdigest()))
+            yield _batch(rows, FOLDED)
+
+    return fold
+
+
+class _Owner:
+    """What a terminal node knows of its text. ``apart``: some identifiers went on without their owner."""
+
+    __slots__ = ("top", "copies", "ids", "apart", "sha256")
+
+    def __init__(self) -> None:
+        self.top, self.copies, self.ids, self.apart, self.sha256 = None, 0, [], False, None
+
+    def rows(self) -> Iterator[tuple]:
+        """Rows of ``OWNED`` for a finished node."""
+        if not self.apart:
+            yield self.ids, self.top, self.copies, self.sha256
+            return
+        yield None, self.top, self.copies, self.sha256
+        if self.ids:
+            yield self.ids, None, None, self.sha256
+
+
+def _own(trie_bytes: int, ids_held: int):
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finds the owner of each text. Rows come by size and hash."""
+        trie, used, last = PatriciaTrie(), 0, None
+        for batch in batches:
+            passed = []
+            for size, name, top, copies, ids, text, sha256 in zip(*batch.columns):
+                if not text.is_valid:
+                    passed.append((ids.as_py(), None, None, sha256.as_py()))
+                    continue
+                key, text = (size.as_py(), name.as_py()), text.as_py()
+                if key != last and used > trie_bytes:
+                    yield _batch((row for owner in trie.owners() for row in owner.rows()), OWNED)
+                    trie, used = PatriciaTrie(), 0
+                last, path = key, size.as_py().to_bytes(8, "big") + name.as_py().to_bytes(8, "big", signed=True) + text
+                owner = trie.insert(path, new := _Owner())
+                if owner is new:
+                    owner.sha256 = hashlib.sha256(text).hexdigest()
+                    used += len(path) + NODE_BYTES
+                owner.top = max((x for x in (owner.top, top.as_py()) if x is not None), default=None)
+                owner.copies += copies.as_py()
+                owner.apart |= not ids.is_valid
+                owner.ids += ids.as_py() or ()
+                if len(owner.ids) > ids_held:
+                    passed.append((owner.ids, None, None, owner.sha256))
+                    owner.ids, owner.apart = [], True
+            yield _batch(passed, OWNED)
+        yield _batch((row for owner in trie.owners() for row in owner.rows()), OWNED)
+
+    return own
+
+
+def text_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", trie_bytes: int = TRIE_BYTES, ids_held: int = IDS_HELD) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts as
@@ -124,18 +185,19 @@ def text_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     identifier count in ``group_size``, and all copies of the kept identifier are
     kept. A null identifier is larger than none; where a text has no other, keep_id
     is null and its rows are kept. Other columns of the input aren't read.
+
+    ``trie_bytes`` and ``ids_held`` bound what a task holds; they don't change the result.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    owned = (
-        rows.mapInArrow(_fold, FOLDED)
-        .repartition("size", "hash")
-        .sortWithinPartitions("size", "hash", F.desc_nulls_last("top"))
-        .mapInArrow(_own, OWNED)
-        .select("keep_id", "text_sha256", F.explode("ids").alias("doc_id"))
-    )
-    sizes = owned.groupBy("text_sha256").agg(F.count("*").alias("group_size"))
-    return owned.join(sizes, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    dealt = rows.mapInArrow(_fold(ids_held), from_arrow_schema(FOLDED)).repartition("size", "hash").sortWithinPartitions("size", "hash")
+    owned = kept(dealt.mapInArrow(_own(trie_bytes, ids_held), from_arrow_schema(OWNED)), "text_owners")
+    owners = owned.where("ids is null").drop("ids")
+    apart = owned.where("group_size is null").select("ids", "text_sha256").join(owners, "text_sha256")
+    return (
+        owned.where("ids is not null and group_size is not null")
+        .unionByName(apart)
+        .select(F.explode("ids").alias("doc_id"), "keep_id", "group_size", "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 

@@ -57,6 +57,11 @@ def test_exact_copies(docs):
         keep = max((i for i in ids if i is not None), default=None)
         expected.update((i, keep, len(ids), i == keep, hashlib.sha256(text).hexdigest()) for i in ids)
     assert Counter(map(tuple, exact_dedup.text_owners(docs).collect())) == expected
+    # Tries that are written out after every text, and copies that part from their owner, change nothing.
+    for limits in ({"trie_bytes": 0}, {"ids_held": 1}, {"trie_bytes": 0, "ids_held": 0}):
+        assert Counter(map(tuple, exact_dedup.text_owners(docs.unionAll(docs).coalesce(1), **limits).collect())) == Counter(
+            {(i, keep, 2 * size, *rest): 2 * n for (i, keep, size, *rest), n in expected.items()}
+        )
     assert exact_dedup.text_owners(docs.limit(0)).count() == 0
 
 
@@ -64,6 +69,15 @@ def test_trie_tells_prefixes_apart():
     trie, texts = exact_dedup.PatriciaTrie(), [b"", b"a", b"abc", b"abd", b"ab", b"b", b"abcd"]
     assert [trie.insert(x, i) for i, x in enumerate(texts)] == list(range(7))
     assert [trie.insert(x, 99) for x in texts] == list(range(7))
+    assert sorted(trie.owners()) == list(range(7))
+
+
+def test_long_texts_are_looked_up_in_parts(monkeypatch):
+    model = language_id.LanguageModel(["a", "b"], np.log(np.random.default_rng(1).dirichlet(np.ones(language_id.CELLS), 2).T).astype(np.float32))
+    texts = [b" made up words for this test " * n for n in (1, 40, 3)]
+    whole = language_id.language_shares(texts, model)
+    monkeypatch.setattr(language_id, "SPANS_AT_ONCE", 2)
+    assert np.allclose(language_id.language_shares(texts, model), whole)
 
 
 def test_url_rules_and_terms(spark):
