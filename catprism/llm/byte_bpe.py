@@ -28,12 +28,21 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 REMEMBERED = 1 << 18
 
 
+def token_bytes(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def joined_tokens(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class BytePairCodec:
     """Encodes and decodes with one vocabulary of {token bytes: rank}."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = GPT2_PATTERN):
         self._ranks = ranks
-        self._bytes = {rank: token for token, rank in ranks.items()}
+        self._bytes = token_bytes(ranks)
         self._split = regex.compile(pattern).findall
         self._fits: dict[tuple[int | None, int], bool] = {}
         self._pieces: dict[str, bytes] = {}
@@ -62,7 +71,7 @@ class BytePairCodec:
         return b"".join(out)
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return joined_tokens(ids, self._bytes)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
@@ -156,16 +165,14 @@ def encode(
     return docs.withColumn(ids, encoded(F.col(text)))
 
 
-def decode(
-    docs: DataFrame, ranks: Broadcast[dict[bytes, int]], ids: str = "ids", decoded: str = "decoded", pattern: str = GPT2_PATTERN
-) -> DataFrame:
+def decode(docs: DataFrame, ranks: Broadcast[dict[bytes, int]], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds the bytes that packed token ids stand for; null ids give an empty value."""
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks, pattern)
+        tokens = token_bytes(ranks.value)  # a whole codec would take many times the memory
         for packed in batches:
-            yield pa.array((codec.decode(x.as_py() or b"") for x in packed), pa.binary())
+            yield pa.array((joined_tokens(x.as_py() or b"", tokens) for x in packed), pa.binary())
 
     return docs.withColumn(decoded, bytes_of(F.col(ids)))
 
