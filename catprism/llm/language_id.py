@@ -21,6 +21,7 @@ from catprism.llm.text_kernels import blocks
 
 CELLS = 1 << 16
 SPAN = 24
+SPANS_AT_ONCE = 1 << 13  # whose trigrams are looked up together, which bounds the memory of long texts
 ROUNDS = 12
 #: Gain in log-likelihood that one more language must bring, besides half the logarithm of the number of spans.
 PENALTY = 12.0
@@ -89,6 +90,18 @@ def _shares(likelihood: np.ndarray, first: np.ndarray, sizes: np.ndarray, allowe
     return shares, np.add.reduceat(reached, first)
 
 
+def _span_logs(cells: np.ndarray, across: np.ndarray, spans: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Log-likelihood of each span in each language. Trigrams ``across`` two texts count for nothing."""
+    counts = np.ones((len(cells), 1), bool)
+    counts[across] = False
+    edges = [*spans[::SPANS_AT_ONCE], len(cells)]
+    sums = [
+        np.add.reduceat(model.logs[cells[start:end]] * counts[start:end], spans[i * SPANS_AT_ONCE : (i + 1) * SPANS_AT_ONCE] - start)
+        for i, (start, end) in enumerate(zip(edges, edges[1:]))
+    ]
+    return np.concatenate(sums).astype(np.float64)
+
+
 def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     """One row of shares for each text of letters; languages outside its set have 0."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -98,10 +111,7 @@ def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     sizes = (ends - starts - 2 + SPAN - 1) // SPAN
     first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     spans = np.repeat(starts, sizes) + SPAN * (np.arange(sizes.sum()) - np.repeat(first, sizes))
-    # Trigrams that reach into the next text count for nothing.
-    logs = model.logs[cells]
-    logs[np.concatenate((ends[:-1] - 2, ends[:-1] - 1)).astype(int)] = 0
-    logs = np.add.reduceat(logs, spans).astype(np.float64)
+    logs = _span_logs(cells, np.concatenate((ends[:-1] - 2, ends[:-1] - 1)).astype(int), spans, model)
     top = logs.max(1, keepdims=True)
     likelihood = np.exp(logs - top)
     alone = np.add.reduceat(logs - top, first)
