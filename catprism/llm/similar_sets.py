@@ -37,7 +37,7 @@ SETS_PER_BUCKET = 8_000
 #: Bits of the filter that picks source rows to read again; it is a fixed 2 MB.
 FILTER_BITS = 1 << 24
 #: Keys that a set lists to tell whether it meets another set under a smaller key as well.
-KEYS_LISTED = 64
+KEYS_LISTED = 16
 
 
 def element_sum(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
