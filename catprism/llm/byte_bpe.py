@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern published with the GPT-2 vocabulary.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts handled at once. A whole batch of texts, ids and decoded bytes would be held several times over.
+TEXTS_AT_ONCE = 250
 #: Entries that a worker remembers of pieces and of token pairs before it starts afresh.
 REMEMBERED = 1 << 18
 
@@ -137,6 +139,12 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast[dict[bytes, int]]:
 _codecs: dict[tuple[int, str], BytePairCodec] = {}
 
 
+def _parts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for array in arrays:
+        for start in range(0, len(array), TEXTS_AT_ONCE):
+            yield array.slice(start, TEXTS_AT_ONCE)
+
+
 def _codec(ranks: Broadcast[dict[bytes, int]], pattern: str) -> BytePairCodec:
     """One codec for each worker process, vocabulary and pattern."""
     value = ranks.value
@@ -159,7 +167,7 @@ def encode(
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks, pattern)
-        for texts in batches:
+        for texts in _parts(batches):
             yield pa.array((codec.encode(x.as_py() or "") for x in texts), pa.binary())
 
     return docs.withColumn(ids, encoded(F.col(text)))
@@ -171,7 +179,7 @@ def decode(docs: DataFrame, ranks: Broadcast[dict[bytes, int]], ids: str = "ids"
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(ranks.value)  # a whole codec would take many times the memory
-        for packed in batches:
+        for packed in _parts(batches):
             yield pa.array((joined_tokens(x.as_py() or b"", tokens) for x in packed), pa.binary())
 
     return docs.withColumn(decoded, bytes_of(F.col(ids)))

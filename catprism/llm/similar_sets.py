@@ -110,12 +110,22 @@ def _bucket_groups(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([met, bucket.select(["key", "id", "center"]).drop_null()])
 
 
+def _folded(cells: Column) -> Column:
+    """The short fingerprint of a set that has a long one: an element's cell in it is its long cell modulo a quarter of their number."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    width = F.shiftright(F.size(cells), 2)
+    first, second, third, fourth = (F.slice(cells, width * i + 1, width) for i in range(4))
+    return F.zip_with(F.zip_with(first, second, xor), F.zip_with(third, fourth, xor), xor)
+
+
 def _may_link(a: str, b: str, share: int) -> Column:
     """False only for pairs whose sizes or fingerprints rule out ``share`` hundredths of their union in common."""
     size_a, size_b, cells_a, cells_b = (F.col(f"{x}.{name}") for name in ("size", "cells") for x in (a, b))
-    differ = F.aggregate(F.zip_with(cells_a, cells_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, x: sum_ + x)
+    short_a = F.when(F.size(cells_a) > F.size(cells_b), _folded(cells_a)).otherwise(cells_a)
+    short_b = F.when(F.size(cells_b) > F.size(cells_a), _folded(cells_b)).otherwise(cells_b)
+    differ = F.aggregate(F.zip_with(short_a, short_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, x: sum_ + x)
     sizes = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * share
-    return sizes & ((F.size(cells_a) != F.size(cells_b)) | (differ * (100 + share) <= (size_a + size_b) * (100 - share)))
+    return sizes & (differ * (100 + share) <= (size_a + size_b) * (100 - share))
 
 
 def row_filter(rows: DataFrame) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from catprism.llm import line_dedup
+from catprism.llm import line_dedup, similar_sets
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzé漢😀"
 
@@ -59,3 +60,13 @@ def test_groups_equal_direct_comparison(spark):
                 root = [low if x == high else x for x in root]
     found = {r.doc_id * 6 + r.line_no: (r.first_doc_id * 6 + r.first_line_no, r.group_size, r.kept) for r in line_dedup.line_groups(docs).collect()}
     assert found == {i: (x, root.count(x), i == x) for i, x in enumerate(root)}
+
+
+def test_fingerprints_of_different_width_rule_pairs_out(spark):
+    width, sizes = 4, {1: 250, 2: 260, 3: 260}  # sets of 256 elements and more have the long fingerprint
+    elements = {1: range(250), 2: range(260), 3: range(1000, 1260)}
+    cells = similar_sets.parity_cells(np.concatenate([np.array(x, np.uint64) for x in elements.values()]), np.array([*sizes.values()]), width).to_pylist()
+    assert [len(x) for x in cells] == [4, 16, 16]
+    sets = spark.createDataFrame([(i, n, c) for (i, n), c in zip(sizes.items(), cells)], "id long, size int, cells array<long>")
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1), (2, 3)], "a long, b long")
+    assert {tuple(x) for x in similar_sets.possible_pairs(pairs, sets, 80).collect()} == {(1, 2), (2, 1)}
