@@ -17,6 +17,9 @@ from catprism.functions.text import MISSING_MARKERS, SIN_INFORMACION, norm, spel
 from catprism.operators.lookup import looked_up, mapping_table
 from catprism.sources.tables import kept
 
+#: Slots of the bit map that tells which rows may have a copy (2 MB).
+REPEAT_SLOTS = 1 << 24
+
 
 def _replace(df: DataFrame, col: str, expr: Column) -> DataFrame:
     return df.select(*[expr.alias(c) if c == col else q(c) for c in df.columns])
@@ -32,6 +35,24 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*[c for c in cols if c in present])
 
 
+def _repeated_slots(hashes: DataFrame) -> DataFrame:
+    """A bit map of the slots of all hashes that occur more than once, as ``_word`` and ``_bits``; its size is fixed."""
+    slot = F.pmod("_hash", F.lit(REPEAT_SLOTS))
+    repeated = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(slot.alias("_slot"))
+    return repeated.groupBy(F.expr("_slot div 64").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_slot % 64 as int)))").alias("_bits"))
+
+
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """Only rows that may have a copy are brought together; a row whose hash occurs once has none."""
+    rows = df.withColumn("_hash", F.xxhash64(*[q(c) for c in df.columns]))
+    slot = F.pmod("_hash", F.lit(REPEAT_SLOTS))
+    found = (rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64"))
+             .join(F.broadcast(_repeated_slots(rows.select("_hash"))), "_word", "left"))
+    may_repeat = F.expr("coalesce(shiftrightunsigned(_bits, cast(_slot % 64 as int)) & 1L, 0L) = 1L")
+    own = [q(c) for c in df.columns]
+    return found.where(~may_repeat).select(*own).unionAll(found.where(may_repeat).select(*own).dropDuplicates())
+
+
 def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Each distinct row once, comparing every column exactly; nulls are equal.
 
@@ -41,7 +62,7 @@ def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """
     own = [c for c in dict.fromkeys(ignore) if c in df.columns]
     if not own:
-        return df.dropDuplicates()
+        return _distinct_rows(df)
     rest = [q(c) for c in df.columns if c not in own] or [F.lit("")]
     least = df.groupBy(*rest).agg(F.min(F.struct(*[q(c) for c in own])).alias("_least"))
     return least.select(*[F.col("_least").getField(c).alias(c) if c in own else q(c) for c in df.columns])
