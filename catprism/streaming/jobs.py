@@ -26,6 +26,9 @@ from catprism.operators.profile import missing_totals
 from catprism.sources.exports import parse_lines
 from catprism.streaming.sinks import read_batches, read_latest, write_batches, write_current, write_versions
 
+#: Spark takes the number of state partitions of a new stream from this setting.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
@@ -43,8 +46,19 @@ def _run(writer, checkpoint_dir: str, trigger: dict, name: str) -> StreamingQuer
 
 def _versioned(agg: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict,
                name: str) -> StreamingQuery:
+    """Starts an aggregation with one partition of its state for each core.
+
+    The totals are few, and every partition costs each batch a task, state files and an
+    output file. A restarted stream keeps the number that it first started with.
+    """
+    spark = agg.sparkSession
     writer = agg.writeStream.outputMode("update").foreachBatch(write_versions(table_dir))
-    return _run(writer, checkpoint_dir, trigger, name)
+    before = spark.conf.get(STATE_PARTITIONS)
+    spark.conf.set(STATE_PARTITIONS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        return _run(writer, checkpoint_dir, trigger, name)
+    finally:
+        spark.conf.set(STATE_PARTITIONS, before)
 
 
 def start_value_counts(stream: DataFrame, cols: Sequence[str], table_dir: str,
