@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catprism.functions.columns import q
@@ -100,13 +100,17 @@ def expanding_window_accuracy(df: DataFrame, label: str, features: Sequence[str]
     A row scores ``log prior + sum of log(alpha / denominator)`` per class, plus
     ``log(n + alpha) - log(alpha)`` for each of its values seen with that class,
     which equals the smoothed likelihood sum of ``NaiveBayesModel.predict``.
-    Identical test rows are scored once with a weight.  Rows with a null label or
-    period are left out; the first period, with nothing earlier, is not reported.
+    Rows are numbered, so that only numbers and scores are shuffled, never whole
+    rows.  Rows with a null label or period are left out; the first period, with
+    nothing earlier, is not reported.
     """
     feats = list(features)
-    enc = (df.where(q(label).isNotNull() & q(period).isNotNull())
-           .select(q(period).cast("bigint").alias("_p"), q(label).cast("string").alias("_y"),
-                   *[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(f) for f in feats]))
+    names = [f"_v{i}" for i in range(len(feats))]
+    enc = kept(df.where(q(label).isNotNull() & q(period).isNotNull())
+               .select(q(period).cast("bigint").alias("_p"), q(label).cast("string").alias("_actual"),
+                       F.monotonically_increasing_id().alias("_id"),
+                       *[F.coalesce(q(f).cast("string"), F.lit(NULL_VALUE)).alias(n) for f, n in zip(feats, names)]),
+               "numbered_rows")
     last = enc.agg(F.max("_p").alias("m")).first()["m"]
     if last is None:
         return df.sparkSession.createDataFrame(
@@ -118,44 +122,37 @@ def expanding_window_accuracy(df: DataFrame, label: str, features: Sequence[str]
         return (counts.where(F.col("_p") < F.lit(last)).select(later, *keys, "_n")
                 .groupBy("_e", *keys).agg(F.sum("_n").alias("_n")))
 
-    long = enc.unpivot(["_p", "_y"], feats, "_f", "_v")
-    cells = forward(long.groupBy("_p", "_f", "_v", "_y").agg(F.count(F.lit(1)).alias("_n")),
-                    ["_f", "_v", "_y"])
-    classes = forward(enc.groupBy("_p", "_y").agg(F.count(F.lit(1)).alias("_n")), ["_y"])
+    values = [F.struct(F.lit(i).alias("_f"), F.col(n).alias("_v")) for i, n in enumerate(names)]
+    long = enc.select("_p", F.col("_actual").alias("_y"), F.inline(F.array(*values)))
+    cells = kept(forward(long.groupBy("_p", "_f", "_v", "_y").agg(F.count(F.lit(1)).alias("_n")),
+                         ["_f", "_v", "_y"]), "value_counts")
+    # Every row has one value for each feature, so any one of them gives the class totals.
+    classes = cells.where(F.col("_f") == 0).groupBy("_e", "_y").agg(F.sum("_n").alias("_n"))
     vocab = (cells.select("_e", "_f", "_v").distinct().groupBy("_e", "_f")
              .agg((F.count(F.lit(1)) + 1).alias("_vocab")))
-    # A feature with no values seen yet still has a vocabulary of one (the unseen value).
-    vocab_all = (classes.select("_e").distinct()
-                 .select("_e", F.explode(F.array(*[F.lit(f) for f in feats])).alias("_f"))
-                 .join(vocab, ["_e", "_f"], "left")
-                 .select("_e", "_f", F.coalesce("_vocab", F.lit(1)).alias("_vocab")))
-    totals = F.sum("_n").over(Window.partitionBy("_e"))
-    prior = classes.select("_e", "_y", "_n", F.log(F.col("_n").cast("double") / totals).alias("_prior"),
-                           totals.alias("_train"))
-    base = (prior.join(vocab_all, "_e")
-            .groupBy("_e", "_y", "_prior", "_train")
-            .agg(F.sum(F.log(F.lit(alpha) / (F.col("_n") + F.lit(alpha) * F.col("_vocab"))))
-                 .alias("_unseen"))
-            .select("_e", "_y", "_train", (F.col("_prior") + F.col("_unseen")).alias("_base")))
-
-    tests = (enc.groupBy("_p", "_y", *feats).agg(F.count(F.lit(1)).alias("_w"))
-             .withColumn("_k", F.struct("_p", "_y", *feats)))
-    seen = (tests.select("_k", "_p", F.explode(F.array(*[
-                F.struct(F.lit(f).alias("_f"), F.col(f).alias("_v")) for f in feats])).alias("_fv"))
-            .select("_k", F.col("_p").alias("_e"), "_fv._f", "_fv._v")
-            .join(cells, ["_e", "_f", "_v"])
-            .groupBy("_k", "_y")
-            .agg(F.sum(F.log(F.col("_n") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("_seen")))
-    scored = (tests.select("_k", F.col("_p").alias("_e"), F.col("_y").alias("_actual"), "_w")
-              .join(base, "_e")
-              .join(seen, ["_k", "_y"], "left")
-              .withColumn("_s", F.col("_base") + F.coalesce("_seen", F.lit(0.0))))
-    best = (scored.groupBy("_k", "_e", "_actual", "_w", "_train")
-            .agg(F.min_by("_y", F.struct(-F.col("_s"), F.col("_y"))).alias("_pred")))
-    return (best.groupBy(F.col("_e").alias("period"))
-            .agg(F.first("_train").cast("bigint").alias("train_rows"),
-                 F.sum("_w").cast("bigint").alias("test_rows"),
-                 F.sum(F.when(F.col("_pred") == F.col("_actual"), F.col("_w")).otherwise(0))
-                 .cast("bigint").alias("correct"))
-            .withColumn("accuracy", F.col("correct").cast("double") / F.col("test_rows"))
+    totals = classes.groupBy("_e").agg(F.sum("_n").alias("_train"))
+    unseen = F.sum(F.log(F.lit(alpha) / (F.col("_n") + F.lit(alpha) * F.col("_vocab"))))
+    base = (classes.join(totals, "_e").join(vocab, "_e").groupBy("_e", "_y", "_n", "_train").agg(unseen.alias("_unseen"))
+            .select("_e", F.lit(-1).alias("_f"), F.lit("").alias("_v"), "_y",
+                    (F.log(F.col("_n") / F.col("_train")) + F.col("_unseen")).alias("_gain")))
+    gain = F.log(F.col("_n") + F.lit(alpha)) - F.lit(math.log(alpha))
+    # What a class scores without any known value is the gain of one more value, which every row has.
+    gains = kept(cells.select("_e", "_f", "_v", "_y", gain.alias("_gain")).unionByName(base), "gains")
+
+    every = F.struct(F.lit(-1).alias("_f"), F.lit("").alias("_v"))
+    scores = (enc.select("_id", F.col("_p").alias("_e"), "_actual", F.inline(F.array(every, *values)))
+              .join(gains, ["_e", "_f", "_v"])
+              .groupBy("_id", "_e", "_actual", "_y").agg(F.sum("_gain").alias("_s")))
+    own, y = F.col("_actual"), F.col("_y")
+    low = F.lit(float("-inf"))
+    rows = scores.groupBy("_id", "_e").agg(
+        F.max(F.when(y == own, F.col("_s")).otherwise(low)).alias("_own"),
+        F.max(F.when(y < own, F.col("_s")).otherwise(low)).alias("_before"),
+        F.max(F.when(y > own, F.col("_s")).otherwise(low)).alias("_after"))
+    # The most probable class is predicted, ties to the first in order.
+    hit = (F.col("_own") > F.col("_before")) & (F.col("_own") >= F.col("_after")) & (F.col("_own") > low)
+    found = rows.groupBy("_e").agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(hit).alias("correct"))
+    return (found.join(totals, "_e")
+            .select(F.col("_e").alias("period"), F.col("_train").alias("train_rows"), "test_rows", "correct",
+                    (F.col("correct").cast("double") / F.col("test_rows")).alias("accuracy"))
             .orderBy("period"))

@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from catprism.operators.model import fit_naive_bayes
+from catprism.operators.model import expanding_window_accuracy, fit_naive_bayes
 from catprism.plans import cases as C
 from catprism.plans import model
 from catprism.plans.cleaning import recode_circumstance_of, recode_rules
@@ -104,3 +105,13 @@ def test_predictions_over_cases_match_direct_computation(spark, root, scale):
         label, confidence = brute_force(known, feats, r)
         assert r["predicted"] == label
         assert r["confidence"] == pytest.approx(confidence, rel=1e-9)
+
+
+def test_accuracy_over_time_shuffles_no_whole_rows(spark):
+    features = [f"f{i}" for i in range(12)]
+    rows = [(2000 + i % 3, "ab"[i % 2], *[str(i % (j + 2)) for j in range(12)]) for i in range(60)]
+    df = spark.createDataFrame(rows, ["year", "label", *features])
+    plan = expanding_window_accuracy(df, "label", features, "year")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)]
+    assert widths and max(widths) < len(features)
