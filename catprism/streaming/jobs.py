@@ -28,6 +28,10 @@ from catprism.streaming.sinks import read_batches, read_latest, write_batches, w
 
 #: Spark takes the number of state partitions of a new stream from this setting.
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore"
+#: Keeps state on the executors' disks, where it may outgrow their memory; each batch saves only its changes.
+ON_DISK = {f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+           f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -44,21 +48,29 @@ def _run(writer, checkpoint_dir: str, trigger: dict, name: str) -> StreamingQuer
             .queryName(name).trigger(**trigger).start())
 
 
-def _versioned(agg: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict,
-               name: str) -> StreamingQuery:
-    """Starts an aggregation with one partition of its state for each core.
+def _run_with_state(spark: SparkSession, writer, checkpoint_dir: str, trigger: dict, name: str,
+                    settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Starts a job with one partition of its state for each core.
 
-    The totals are few, and every partition costs each batch a task, state files and an
-    output file. A restarted stream keeps the number that it first started with.
+    Every partition costs each batch a task, state files and an output file. A restarted
+    stream keeps the number and the ``settings`` that it first started with.
     """
-    spark = agg.sparkSession
-    writer = agg.writeStream.outputMode("update").foreachBatch(write_versions(table_dir))
-    before = spark.conf.get(STATE_PARTITIONS)
-    spark.conf.set(STATE_PARTITIONS, min(int(before), spark.sparkContext.defaultParallelism))
+    cores = min(int(spark.conf.get(STATE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    wanted = {STATE_PARTITIONS: str(cores)} | (settings or {})
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         return _run(writer, checkpoint_dir, trigger, name)
     finally:
-        spark.conf.set(STATE_PARTITIONS, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _versioned(agg: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict,
+               name: str) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(write_versions(table_dir))
+    return _run_with_state(agg.sparkSession, writer, checkpoint_dir, trigger, name)
 
 
 def start_value_counts(stream: DataFrame, cols: Sequence[str], table_dir: str,
@@ -125,7 +137,7 @@ def start_dedupe(stream: DataFrame, key: str, out_dir: str, checkpoint_dir: str,
     keyed = stream.withColumn("_digest", row_digest(stream, cols))
     out = keyed.dropDuplicates([key, "_digest"]).drop("_digest")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _run(writer, checkpoint_dir, trigger, "dedupe")
+    return _run_with_state(stream.sparkSession, writer, checkpoint_dir, trigger, "dedupe", ON_DISK)
 
 
 def start_current_rows(stream: DataFrame, key: str, version: str, table_dir: str, checkpoint_dir: str,

@@ -1,5 +1,7 @@
 """Streams that stop half-way and start again end with the table of one run over everything."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,18 @@ def test_ingested_lines(spark, root):
     typed, bad = ingest.parse_exports(lines)
     assert rows(jobs.read_batches(spark, at), typed.columns) == rows(typed, typed.columns)
     assert jobs.read_batches(spark, f"{at}_bad").count() == bad.count()
+
+
+def test_seen_rows_take_one_state_partition_for_each_core(spark):
+    work, cores = job_dir(spark, "seen_rows"), spark.sparkContext.defaultParallelism
+    before = spark.conf.get(jobs.STATE_PARTITIONS)
+    spark.createDataFrame([(i % 7, "x") for i in range(20)], "id long, text string").write.parquet(f"{work}/landing")
+    stream = jobs.read_landing(spark, f"{work}/landing", spark.read.parquet(f"{work}/landing").schema)
+    spark.conf.set(jobs.STATE_PARTITIONS, 3 * cores)
+    try:
+        jobs.finish(jobs.start_dedupe(stream, "id", f"{work}/table", f"{work}/checkpoint", ONCE))
+        assert spark.conf.get(jobs.STATE_PARTITIONS) == str(3 * cores)
+    finally:
+        spark.conf.set(jobs.STATE_PARTITIONS, before)
+    kept = [p for p in Path(f"{work}/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(kept) == cores and spark.read.parquet(f"{work}/table").count() == 7
