@@ -42,15 +42,24 @@ def _repeated_slots(hashes: DataFrame) -> DataFrame:
     return repeated.groupBy(F.expr("_slot div 64").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_slot % 64 as int)))").alias("_bits"))
 
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    """Only rows that may have a copy are brought together; a row whose hash occurs once has none."""
-    rows = df.withColumn("_hash", F.xxhash64(*[q(c) for c in df.columns]))
+def split_repeats(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``(single, repeated)`` rows of ``df``: no other row has the values of a single row in ``cols``.
+
+    A row whose hash occurs once has no equal. Only hashes are shuffled to find these, so
+    later steps need to bring together the repeated rows alone.
+    """
+    rows = df.withColumn("_hash", F.xxhash64(*[q(c) for c in cols]))
     slot = F.pmod("_hash", F.lit(REPEAT_SLOTS))
     found = (rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64"))
              .join(F.broadcast(_repeated_slots(rows.select("_hash"))), "_word", "left"))
     may_repeat = F.expr("coalesce(shiftrightunsigned(_bits, cast(_slot % 64 as int)) & 1L, 0L) = 1L")
     own = [q(c) for c in df.columns]
-    return found.where(~may_repeat).select(*own).unionAll(found.where(may_repeat).select(*own).dropDuplicates())
+    return found.where(~may_repeat).select(*own), found.where(may_repeat).select(*own)
+
+
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    single, repeated = split_repeats(df, df.columns)
+    return single.unionAll(repeated.dropDuplicates())
 
 
 def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
