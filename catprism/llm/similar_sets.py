@@ -58,10 +58,14 @@ def parity_cells(elements: np.ndarray, sizes: np.ndarray, longs: int) -> pa.Arra
 
 def groups(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (key, id) pairs in order, with the smallest id of their key and the size of its group."""
-    order = np.lexsort((ids, keys))
+    order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     if not len(keys):
         return keys, ids, ids, ids
+    # Most keys have a single identifier, so only the others need a second order.
+    same = keys[1:] == keys[:-1]
+    shared = np.flatnonzero(np.concatenate((same, [False])) | np.concatenate(([False], same)))
+    ids[shared] = ids[shared][np.lexsort((ids[shared], keys[shared]))]
     new_key = np.concatenate(([True], keys[1:] != keys[:-1]))
     distinct = new_key | np.concatenate(([True], ids[1:] != ids[:-1]))
     keys, ids, first = keys[distinct], ids[distinct], np.flatnonzero(new_key[distinct])
@@ -166,18 +170,21 @@ def separate_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, share:
     Of two sets outside of the largest component of their group and of those outside and inside, none is left out.
     ``sets`` has id, size and cells.
     """
-    placed = members.select("key", "id").distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = kept(members.select("key", "id").distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "placed_sets")
+    # Few groups are in several components, and only these need a closer look.
+    apart = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 and low != high")
     content = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("content")
-    split = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), content)
+    split = placed.join(apart.select("key"), "key", "left_semi").groupBy("key").agg(F.count("*").alias("n"), F.mode("root", True).alias("main"), content)
     # Copies share many keys, and most of their groups hold the same sets: one of these is enough.
-    split = split.where("n > 2 and low != high").dropDuplicates(["n", "content"]).select("key", "main")
+    split = split.dropDuplicates(["n", "content"]).select("key", "main")
     listed = F.slice(F.array_sort(F.collect_set("key").over(Window.partitionBy("id"))), 1, KEYS_LISTED)
     open_ = kept(placed.join(split, "key").withColumn("keys", listed).join(sets, "id"), "open_groups")
+    release(placed)
     a, b = open_.where("root != main").alias("s"), open_.alias("t")
-    apart = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
+    separate = (F.col("s.key") == F.col("t.key")) & (F.col("s.root") != F.col("t.root")) & ((F.col("t.root") == F.col("t.main")) | (F.col("s.id") < F.col("t.id")))
     # Similar sets share many keys: a pair counts where it meets first. A key missing in the lists only repeats a pair.
     earlier = F.array_min(F.array_intersect("s.keys", "t.keys")) < F.col("s.key")
-    met = a.join(b, apart & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False)))
+    met = a.join(b, separate & _may_link("s", "t", share) & ~F.coalesce(earlier, F.lit(False)))
     pairs = kept(met.select(F.col("s.id").alias("a"), F.col("t.id").alias("b")).distinct(), "pairs")
     release(open_)
     return pairs

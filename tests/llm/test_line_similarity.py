@@ -70,3 +70,14 @@ def test_fingerprints_of_different_width_rule_pairs_out(spark):
     sets = spark.createDataFrame([(i, n, c) for (i, n), c in zip(sizes.items(), cells)], "id long, size int, cells array<long>")
     pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1), (2, 3)], "a long, b long")
     assert {tuple(x) for x in similar_sets.possible_pairs(pairs, sets, 80).collect()} == {(1, 2), (2, 1)}
+
+
+@pytest.mark.parametrize("most", (3, 1000, 1 << 60))
+def test_groups_of_keys_equal_direct_grouping(most):
+    rng = random.Random(most)
+    rows = [(rng.randrange(-most, most), rng.randrange(-50, 50)) for _ in range(2000)]
+    members = {}
+    for key, name in rows:
+        members.setdefault(key, set()).add(name)
+    found = similar_sets.groups(*(np.array(x, np.int64) for x in zip(*rows)))
+    assert list(zip(*(x.tolist() for x in found))) == [(key, name, min(members[key]), len(members[key])) for key, name in sorted(set(rows))]
