@@ -159,7 +159,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language
                 at += len(group)
             yield pa.array(rows, kind)
 
-    return docs.withColumn(language, identified(F.col(text)))
+    # Spark repeats a deterministic function in each filter and column that uses its result.
+    return docs.withColumn(language, identified.asNondeterministic()(F.col(text)))
 
 
 def document_languages(docs: DataFrame, held_out) -> DataFrame:
