@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from catprism.operators import association, counts, profile
-from catprism.sources.csv import read_csv, read_csv_text, write_csv
+from catprism.sources import csv
+from catprism.sources.csv import read_csv, read_csv_text, read_typed_csv, write_csv
 
 
 def out_dir():
@@ -24,6 +25,17 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert got == [(str(r[0]), *r[1:]) for r in rows]
 
 
+def test_files_stay_small_however_large_a_partition_is(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    df = spark.createDataFrame([(i, f"line {i}\nbreak") for i in range(35)], "id bigint, s string").coalesce(1)
+    path = out_dir()
+    write_csv(df, path)
+    back = read_typed_csv(spark, path, df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    rows = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in rows) == [5, 10, 10, 10]
+
+
 def test_read_csv_nulls_tokens_and_infers_types(spark):
     path = out_dir()
     # Made-up rows: a numeric column holding an NA token, a decimal and a text column.
